@@ -7,7 +7,7 @@ vertex attributes only after any limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharedcare.operators.build import ProviderGraph
@@ -113,3 +113,41 @@ def directed_links(edges: DataFrame, weight: str | None = None) -> DataFrame:
         .agg(F.sum(weight).alias("w"))
         .where(F.col("w").isNotNull() & (F.col("w") > 0))
     )
+
+
+def path_order() -> list:
+    return [F.col(c).asc() for c in PATH_KEY]
+
+
+def first_two_hop_paths(strong: DataFrame, starts: DataFrame, limit: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``limit`` two-hop paths in path-key order, per group ``by`` of the start vertices.
+
+    ``starts`` holds the admissible first vertices (column ``npi``, plus the
+    ``by`` columns).  A hub with many strong edges in and out yields
+    in-degree x out-degree paths, so instead of listing every path this
+    counts the paths of each start vertex exactly (out-degree of the middle
+    vertex, less the self-loop that cannot follow itself), keeps the
+    smallest start vertices whose paths reach ``limit``, and lists paths for
+    those only.  The result is the same as sorting all paths.
+    """
+    from sharedcare.operators.ranking import top_k
+
+    out_rows = strong.groupBy(F.col("src").alias("p_npi")).agg(F.count(F.lit(1)).alias("_out"))
+    hop1 = strong.select(F.col("src").alias("n_npi"), F.col("dst").alias("p_npi"))
+    per_start = (
+        hop1.join(starts.withColumnRenamed("npi", "n_npi"), "n_npi", "inner")
+        .join(out_rows, "p_npi", "inner")
+        .groupBy(*by, "n_npi")
+        .agg(F.sum(F.col("_out") - (F.col("n_npi") == F.col("p_npi")).cast("long")).alias("_paths"))
+        .where(F.col("_paths") > 0)
+    )
+    # Every kept start has at least one path, so the first `limit` starts always suffice.
+    first_starts = top_k(per_start, [F.col("n_npi").asc()], limit, by=by, rank="_pos")
+    before = (Window.partitionBy(*by) if by else Window).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (
+        first_starts.withColumn("_before", F.coalesce(F.sum("_paths").over(before), F.lit(0)))
+        .where(F.col("_before") < F.lit(limit))
+        .select(F.col("n_npi").alias("npi"), *by)
+    )
+    paths = two_hop_paths(strong, needed)
+    return top_k(paths, path_order(), limit, by=by, rank="_path_rank").drop("_path_rank")
