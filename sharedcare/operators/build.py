@@ -57,29 +57,32 @@ class ProviderGraph:
     edges: DataFrame
 
 
-def pair_roles(pairs: DataFrame) -> DataFrame:
-    """One row per NPI seen in the pairs, with whether it sends and whether it receives.
+def pair_roles(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per NPI seen in the pairs (per ``by`` group), with whether it sends and whether it receives.
 
-    Columns: ``npi``, ``sends``, ``receives``.  Null NPIs are dropped.
+    Columns: ``by`` columns, ``npi``, ``sends``, ``receives``.  Null NPIs are dropped.
     """
     sides = F.array(
         F.struct(F.col("from_npi").alias("npi"), F.lit(True).alias("sends"), F.lit(False).alias("receives")),
         F.struct(F.col("to_npi").alias("npi"), F.lit(False).alias("sends"), F.lit(True).alias("receives")),
     )
     return (
-        pairs.select(F.inline(sides))
+        pairs.select(*by, F.inline(sides))
         .where(F.col("npi").isNotNull())
-        .groupBy("npi")
+        .groupBy(*by, "npi")
         .agg(F.max("sends").alias("sends"), F.max("receives").alias("receives"))
     )
 
 
-def eligible_rows(utilization: DataFrame, pairs: DataFrame, individuals_only: bool = False) -> DataFrame:
+def eligible_rows(
+    utilization: DataFrame, pairs: DataFrame, individuals_only: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Billing rows admitted to the node table, extended with ``sends`` and ``receives``.
 
-    NPIs compare as exact text; a null NPI is never admitted.
+    NPIs compare as exact text; a null NPI is never admitted.  With ``by``
+    (for example ``("pair_year",)``) admission is decided per group of pairs.
     """
-    roles = pair_roles(pairs)
+    roles = pair_roles(pairs, by)
     rows = utilization.join(roles, "npi", "inner")
     individual = F.coalesce(F.col("nppes_entity_code") == F.lit("I"), F.lit(False))
     if individuals_only:
@@ -139,9 +142,10 @@ def provider_nodes(
     return scored.select(*_node_projection(with_totals)).distinct()
 
 
-def edge_rows(pairs: DataFrame) -> DataFrame:
-    """Typed edge rows of the pairs, before any filter or deduplication."""
+def edge_rows(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Typed edge rows of the pairs (with the ``by`` columns first), before any filter or deduplication."""
     return pairs.select(
+        *by,
         F.lit(EDGE_TYPE).alias("rel_type"),
         F.col("from_npi").alias("src"),
         F.col("to_npi").alias("dst"),
@@ -154,7 +158,7 @@ def _npi_set(df: DataFrame, column: str = "npi") -> DataFrame:
     return df.select(F.col(column).alias("npi")).where(F.col("npi").isNotNull()).distinct()
 
 
-def referral_edges(pairs: DataFrame, utilization: DataFrame) -> DataFrame:
+def referral_edges(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The edge table: pairs with at least one endpoint among the billing NPIs, deduplicated.
 
     Waits of 3.1 and 3.9 of one pair merge after truncation; pairs whose
@@ -168,7 +172,7 @@ def referral_edges(pairs: DataFrame, utilization: DataFrame) -> DataFrame:
         .join(to_known, F.col("to_npi") == F.col("_to_known"), "left")
         .where(F.col("_from_known").isNotNull() | F.col("_to_known").isNotNull())
     )
-    return edge_rows(matched).distinct()
+    return edge_rows(matched, by).distinct()
 
 
 def best_vertex_per_npi(rows: DataFrame) -> DataFrame:
@@ -201,27 +205,32 @@ def closed_vertices(
     return best_vertex_per_npi(rows).select(*VERTEX_COLUMNS)
 
 
-def vertex_npis(utilization: DataFrame, pairs: DataFrame, individuals_only: bool = False) -> DataFrame:
-    """The NPIs of the closed graph's vertices, without building the vertex rows."""
-    return eligible_rows(utilization, pairs, individuals_only).select("npi").distinct()
+def vertex_npis(
+    utilization: DataFrame, pairs: DataFrame, individuals_only: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """The NPIs of the closed graph's vertices (per ``by`` group), without building the vertex rows."""
+    return eligible_rows(utilization, pairs, individuals_only, by).select(*by, "npi").distinct()
 
 
-def restrict_edges(edges: DataFrame, npis: DataFrame) -> DataFrame:
-    """Edges whose ``src`` and ``dst`` both occur in ``npis`` (a one-column ``npi`` table)."""
-    src_ok = npis.select(F.col("npi").alias("src"))
-    dst_ok = npis.select(F.col("npi").alias("dst"))
-    return edges.join(src_ok, "src", "left_semi").join(dst_ok, "dst", "left_semi")
+def restrict_edges(edges: DataFrame, npis: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Edges whose ``src`` and ``dst`` both occur in ``npis`` (column ``npi``, matched within ``by``)."""
+    src_ok = npis.select(*by, F.col("npi").alias("src"))
+    dst_ok = npis.select(*by, F.col("npi").alias("dst"))
+    return edges.join(src_ok, [*by, "src"], "left_semi").join(dst_ok, [*by, "dst"], "left_semi")
 
 
-def closed_edges(pairs: DataFrame, utilization: DataFrame, individuals_only: bool = False) -> DataFrame:
+def closed_edges(
+    pairs: DataFrame, utilization: DataFrame, individuals_only: bool = False, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Deduplicated edges whose two endpoints are vertices of the closed graph.
 
     Every vertex is a billing NPI, so the one-known-endpoint test of the plain
-    edge table is implied and skipped here.
+    edge table is implied and skipped here.  With ``by`` the graph of each
+    group of pairs (for example each data year) is closed separately.
     """
-    npis = vertex_npis(utilization, pairs, individuals_only)
-    kept = restrict_edges(edge_rows(pairs), npis)
-    return kept.select(*EDGE_COLUMNS).distinct()
+    npis = vertex_npis(utilization, pairs, individuals_only, by)
+    kept = restrict_edges(edge_rows(pairs, by), npis, by)
+    return kept.select(*by, *EDGE_COLUMNS).distinct()
 
 
 def closed_graph(

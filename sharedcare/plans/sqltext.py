@@ -80,3 +80,36 @@ edges AS (
 
 def with_graph(body: str, year: int = 2017) -> str:
     return f"WITH {graph_ctes(year)}\n{body}"
+
+
+def pagerank_ctes(
+    vertices: str, links: str, by: tuple[str, ...] = (), weighted: bool = False, name: str = "pr", rounds: int = 10
+) -> str:
+    """CTEs ``{name}_sh`` and ``{name}0`` .. ``{name}{rounds}`` computing unnormalised damped PageRank.
+
+    ``vertices`` is a relation with ``(by, npi)``, ``links`` one with
+    ``(by, src, dst)`` (plus ``w`` when weighted), one row per link.
+    """
+    g = ", ".join(by)
+    gsel = f"{g}, " if by else ""
+    on_g = "".join(f" AND a.{c} = b.{c}" for c in by)
+    if weighted:
+        sh = f"""{name}_sh AS (SELECT {", ".join("a." + c for c in by) + ", " if by else ""}a.src, a.dst, CAST(a.w AS DOUBLE) / CAST(b.t AS DOUBLE) AS share
+  FROM {links} a JOIN (SELECT {gsel}src, sum(w) AS t FROM {links} GROUP BY {gsel}src) b ON a.src = b.src{on_g})"""
+    else:
+        sh = f"""{name}_sh AS (SELECT {", ".join("a." + c for c in by) + ", " if by else ""}a.src, a.dst, 1.0 / CAST(b.d AS DOUBLE) AS share
+  FROM {links} a JOIN (SELECT {gsel}src, count(*) AS d FROM {links} GROUP BY {gsel}src) b ON a.src = b.src{on_g})"""
+    parts = [sh, f"{name}0 AS (SELECT {gsel}npi, CAST(0.3 AS DOUBLE) AS score FROM {vertices})"]
+    vg = ", ".join(f"v.{c}" for c in by)
+    vgsel = f"{vg}, " if by else ""
+    ig = "".join(f" AND v.{c} = i.{c}" for c in by)
+    for i in range(1, rounds + 1):
+        rg = ", ".join(f"r.{c}" for c in by)
+        rgsel = f"{rg}, " if by else ""
+        jg = "".join(f" AND r.{c} = s.{c}" for c in by)
+        parts.append(
+            f"""{name}{i} AS (SELECT {vgsel}v.npi, CAST(0.3 AS DOUBLE) + CAST(0.7 AS DOUBLE) * coalesce(i.s, 0) AS score
+  FROM {name}{i - 1} v LEFT JOIN (SELECT {rgsel}s.dst, sum(r.score * s.share) AS s
+     FROM {name}{i - 1} r JOIN {name}_sh s ON r.npi = s.src{jg} GROUP BY {rgsel}s.dst) i ON v.npi = i.dst{ig})"""
+        )
+    return ",\n".join(parts)
