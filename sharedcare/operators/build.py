@@ -164,6 +164,11 @@ def referral_edges(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...]
     Waits of 3.1 and 3.9 of one pair merge after truncation; pairs whose
     integer measures differ stay as parallel edges.
     """
+    return referral_edges_flagged(pairs, utilization, by).drop("dangling")
+
+
+def referral_edges_flagged(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """As ``referral_edges``, plus ``dangling``: an endpoint is null or not a billing NPI."""
     known = _npi_set(utilization)
     from_known = known.select(F.col("npi").alias("_from_known"))
     to_known = known.select(F.col("npi").alias("_to_known"))
@@ -172,7 +177,10 @@ def referral_edges(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...]
         .join(to_known, F.col("to_npi") == F.col("_to_known"), "left")
         .where(F.col("_from_known").isNotNull() | F.col("_to_known").isNotNull())
     )
-    return edge_rows(matched, by).distinct()
+    dangling = F.col("_from_known").isNull() | F.col("_to_known").isNull()
+    return edge_rows(matched.withColumn("_dangling", dangling), by + ("_dangling",)).distinct().select(
+        *by, *EDGE_COLUMNS, F.col("_dangling").alias("dangling")
+    )
 
 
 def best_vertex_per_npi(rows: DataFrame) -> DataFrame:

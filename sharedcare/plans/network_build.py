@@ -9,6 +9,7 @@ from sharedcare.functions import lenient_int
 from sharedcare.operators import build
 from sharedcare.plans.common import graph_of_year, inputs
 from sharedcare.plans.sqltext import graph_ctes, sql_int, with_graph
+from sharedcare.session import scratch_folder
 from sharedcare.sources.tables import DEFAULT_YEAR
 
 
@@ -105,3 +106,47 @@ QUALITY_SCORE_RESOLUTION_SQL = f"""
 SELECT npi, max({sql_int('final_mips_score')}) AS quality_score, count(*) AS row_count,
        count(DISTINCT score_source) AS sources
 FROM quality_scores WHERE npi IS NOT NULL GROUP BY npi"""
+
+
+def write_yearly_edges(spark: SparkSession, data_dir: str, out: str, years: list[int] | None = None) -> None:
+    """Build the edge table of each data year and write it under ``out`` partitioned by ``pair_year``.
+
+    With ``years`` only those years are rebuilt; dynamic partition overwrite
+    replaces exactly their partitions and leaves the other years in place.
+    """
+    raw = inputs(spark, data_dir)
+    pairs = raw.pairs()
+    if years is not None:
+        pairs = pairs.where(F.col("pair_year").isin(list(years)))
+    edges = build.referral_edges_flagged(pairs, raw.utilization(), by=("pair_year",))
+    (
+        edges.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("pair_year")
+        .parquet(out)
+    )
+
+
+def yearly_edge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every year's edge table partitioned by year and report edges, self-loops and dangling edges."""
+    out = scratch_folder(spark, "yearly-edges")
+    write_yearly_edges(spark, data_dir, out)
+    return (
+        spark.read.parquet(out)
+        .groupBy("pair_year")
+        .agg(
+            F.count(F.lit(1)).alias("edges"),
+            F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
+            F.count(F.when(F.col("dangling"), 1)).alias("dangling"),
+        )
+    )
+
+
+YEARLY_EDGE_SNAPSHOTS_SQL = f"""
+WITH k AS (SELECT DISTINCT npi FROM provider_utilization WHERE npi IS NOT NULL),
+e AS (SELECT DISTINCT pair_year, from_npi AS src, to_npi AS dst,
+             {sql_int('patient_count')} AS pc, {sql_int('average_day_wait')} AS w
+      FROM provider_pairs WHERE from_npi IN (SELECT npi FROM k) OR to_npi IN (SELECT npi FROM k))
+SELECT pair_year, count(*) AS edges, count(*) FILTER (WHERE src = dst) AS self_loops,
+       count(*) FILTER (WHERE NOT (coalesce(src IN (SELECT npi FROM k), false) AND coalesce(dst IN (SELECT npi FROM k), false))) AS dangling
+FROM e GROUP BY pair_year"""
