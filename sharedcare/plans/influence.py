@@ -231,3 +231,23 @@ PAGERANK_BY_YEAR_SQL = (
     + pagerank_ctes("vy", "ly", by=("pair_year",))
     + "\nSELECT pair_year, npi, round(score, 6) AS score FROM pr10"
 )
+
+
+def requested_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct seed NPIs named in search requests, trimmed, empty ones dropped."""
+    r = inputs(spark, data_dir).requests().select(trim_ws("seed_npi").alias("seed"))
+    return r.where(F.col("seed").isNotNull() & (F.col("seed") != "")).distinct()
+
+
+def ego_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every seed named in search requests, its direct neighbours in the referral network."""
+    from sharedcare.operators.centrality import neighbourhoods
+
+    g = graph_of_year(spark, data_dir)
+    return neighbourhoods(g.edges, requested_seeds(spark, data_dir)).select("seed", "npi")
+
+
+EGO_NEIGHBORS_SQL = with_graph(f"""
+, s AS (SELECT DISTINCT {sql_trim('seed_npi')} AS seed FROM search_requests)
+SELECT DISTINCT t.seed, t.npi FROM (SELECT src AS seed, dst AS npi FROM edges UNION ALL SELECT dst, src FROM edges) t
+WHERE t.seed IN (SELECT seed FROM s WHERE seed IS NOT NULL AND seed <> '')""")
