@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed decimal number with an optional exponent, and nothing else.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A signed decimal number with an optional exponent, and nothing else but surrounding white space.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Ten ASCII digits: the shape of a national provider identifier.
 NPI_SHAPE = r"^[0-9]{10}$"
@@ -44,10 +44,15 @@ def number_text_readable(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Read text as a finite double, or null."""
-    t = trim_ws(c)
+    """Read text as a finite double, or null.
+
+    The pattern admits only plain decimal text around which Spark's own cast
+    ignores white space, so the cast needs no separate trim; an exponent too
+    large for a double gives infinity, which is rejected.
+    """
+    t = _col(c)
     d = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_NUMBER) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(t.rlike(DECIMAL_NUMBER) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def lenient_int(c: Column | str) -> Column:

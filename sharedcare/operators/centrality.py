@@ -13,12 +13,14 @@ Every function takes optional ``by`` columns: each group (a seed's
 neighbourhood, a data year) is an independent graph, and all groups iterate
 together in the same Spark jobs.
 
-Execution: the link shares are computed once and materialised with a
-reliable checkpoint, hash-partitioned by ``(by, src)``; the scores are kept
-hash-partitioned by ``(by, npi)`` so each round's join needs no shuffle of
-the link table, only the aggregation by destination shuffles (with map-side
-partial sums, so a hub receiving a large share of all links costs one row
-per map task).  Scores are checkpointed every few rounds to cut lineage.
+Execution: the vertex keys and the link shares are written once as tables
+bucketed by ``(by, npi)`` and ``(by, src)`` with as many buckets as shuffle
+partitions.  Each round then joins the scores to the links in place and
+shuffles only the per-destination partial sums (map-side combined, so a hub
+receiving a large share of all links costs one row per map task); the
+aggregate comes out hash-partitioned by destination, which is how the next
+round's join expects it.  Every few rounds the scores are written as a
+bucketed table too, which cuts lineage with a durable copy.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharedcare.operators.graph import directed_links
-from sharedcare.session import checkpoint_root
+from sharedcare.session import checkpoint_root, stored_table
 
 ITERATIONS = 10
 DAMPING = 0.7
@@ -51,7 +53,7 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     weighted: bool = False,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
     partitions: int | None = None,
 ) -> DataFrame:
     """Scores ``(by, npi, score)`` after ``iterations`` rounds, unrounded.
@@ -65,8 +67,8 @@ def pagerank(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = F.lit(1.0 - damping)
 
-    keys = vertices.select(*by, "npi").repartition(n, *by, "npi").checkpoint(eager=True)
-    shares = link_shares(links, by, weighted).repartition(n, *by, "src").checkpoint(eager=True)
+    keys = stored_table(vertices.select(*by, "npi"), "pagerank-vertices", [*by, "npi"], n)
+    shares = stored_table(link_shares(links, by, weighted), "pagerank-links", [*by, "src"], n)
 
     scores = keys.withColumn("score", base)
     for i in range(1, iterations + 1):
@@ -80,7 +82,7 @@ def pagerank(
             *by, "npi", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score")
         )
         if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
-            scores = scores.checkpoint(eager=True)
+            scores = stored_table(scores, "pagerank-scores", [*by, "npi"], n)
     return scores
 
 

@@ -73,8 +73,8 @@ def merge_into_pair_table(spark: SparkSession, target: str, incoming: DataFrame)
 
     Only the data years present in ``incoming`` are read, merged and
     rewritten (dynamic partition overwrite); other years stay untouched.
-    The merged rows are staged in a fresh folder first, because Spark cannot
-    overwrite a partition it is reading from.
+    When the table already exists the merged rows are staged in a fresh
+    folder first, because Spark cannot overwrite a partition it is reading from.
     """
     new = reduce_versions(pair_versions(incoming))
     stored = _read_or_none(spark, target)
@@ -82,11 +82,13 @@ def merge_into_pair_table(spark: SparkSession, target: str, incoming: DataFrame)
         years = new.select("pair_year").distinct()
         touched = stored.join(years, "pair_year", "left_semi").select(*CURRENT_COLUMNS)
         new = reduce_versions(touched.unionByName(new.select(*CURRENT_COLUMNS)))
-    staging = scratch_folder(spark, "pair-merge")
-    new.select(*CURRENT_COLUMNS).write.mode("error").parquet(staging)
+    source = new.select(*CURRENT_COLUMNS)
+    if stored is not None:
+        staging = scratch_folder(spark, "pair-merge")
+        source.write.mode("error").parquet(staging)
+        source = spark.read.parquet(staging)
     (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
+        source.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pair_year")
         .parquet(target)

@@ -56,3 +56,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/sharedcare/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored_table(df, purpose: str, bucket_by: list[str] | tuple[str, ...] = (), buckets: int | None = None):
+    """Write ``df`` to a fresh folder under the checkpoint root and return it read back.
+
+    This cuts lineage with a durable copy that survives the loss of any
+    executor.  With ``bucket_by`` the copy is a bucketed table (registered
+    in the session catalog under a unique name), so later joins and
+    aggregations on those columns -- with ``buckets`` equal to the shuffle
+    partition count -- read it in place instead of shuffling it again.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    if not bucket_by:
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"sharedcare_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.mode("error").bucketBy(n, *bucket_by).option("path", path).saveAsTable(name)
+    return spark.table(name)
