@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharedcare.operators.graph import directed_links
+from sharedcare.operators.graph import both_directions, directed_links
 from sharedcare.session import checkpoint_root, stored_table
 
 ITERATIONS = 10
@@ -98,10 +98,8 @@ def rounded(scores: DataFrame, places: int = 6) -> DataFrame:
 
 def neighbourhoods(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(seed, npi)``: vertices joined to each seed by an edge either way; the seed only through a self-loop."""
-    fwd = edges.select(F.col("src").alias("seed"), F.col("dst").alias("npi"))
-    rev = edges.select(F.col("dst").alias("seed"), F.col("src").alias("npi"))
     s = seeds.select(F.col("seed")).distinct()
-    return fwd.unionByName(rev).join(s, "seed", "left_semi").distinct()
+    return edges.select(both_directions("src", "dst", "seed", "npi")).join(s, "seed", "left_semi").distinct()
 
 
 def ego_pagerank(edges: DataFrame, seeds: DataFrame, k: int = 5, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

@@ -23,11 +23,19 @@ PATH_KEY = (
 )
 
 
+def both_directions(a: str, b: str, first: str, second: str):
+    """Generator expression emitting each row twice, as (a, b) and (b, a), in one pass over the input."""
+    return F.inline(
+        F.array(
+            F.struct(F.col(a).alias(first), F.col(b).alias(second)),
+            F.struct(F.col(b).alias(first), F.col(a).alias(second)),
+        )
+    )
+
+
 def undirected_pairs(edges: DataFrame, keep_self: bool = True) -> DataFrame:
     """Distinct ``(npi, neighbor)`` rows for every edge in either direction; symmetric."""
-    forward = edges.select(F.col("src").alias("npi"), F.col("dst").alias("neighbor"))
-    reverse = edges.select(F.col("dst").alias("npi"), F.col("src").alias("neighbor"))
-    both = forward.unionByName(reverse)
+    both = edges.select(both_directions("src", "dst", "npi", "neighbor"))
     if not keep_self:
         both = both.where(F.col("npi") != F.col("neighbor"))
     return both.distinct()

@@ -298,28 +298,39 @@ SELECT specialty, rank, npi, received, senders FROM (
   FROM r JOIN vertices v ON r.npi = v.npi) t WHERE rank <= 10""".replace("\n, r AS", ", r AS", 1))
 
 
+def _edge_sides(edges: DataFrame, flag=None) -> DataFrame:
+    """Every edge row twice: from its sender (``out`` true) and from its receiver, with the partner."""
+    extra = flag if flag is not None else F.lit(None).cast("boolean")
+    sides = F.array(
+        F.struct(F.col("src").alias("npi"), F.col("dst").alias("partner"), F.lit(True).alias("out"), extra.alias("flag"),
+                 F.col("patient_count").alias("patients"), F.col("average_day_wait").alias("wait")),
+        F.struct(F.col("dst").alias("npi"), F.col("src").alias("partner"), F.lit(False).alias("out"), extra.alias("flag"),
+                 F.col("patient_count").alias("patients"), F.col("average_day_wait").alias("wait")),
+    )
+    return edges.select(F.inline(sides))
+
+
 def strong_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's strong partners each way and the strong share of its outgoing edges."""
+    """Each provider's strong partners each way and the strong share of its outgoing edges.
+
+    One pass over the edges: each edge row is seen from both endpoints and
+    all counts come from one grouped aggregation.
+    """
     g = graph_of_year(spark, data_dir)
-    strong = strong_edges(g.edges)
-    s_out = strong.groupBy(F.col("src").alias("npi")).agg(
-        F.countDistinct("dst").alias("strong_out"), F.count(F.lit(1)).alias("_strong_rows")
+    strong = (F.col("patient_count") > 20) & (F.col("average_day_wait") < 10)
+    sides = _edge_sides(g.edges, F.coalesce(strong, F.lit(False)))
+    out, flag = F.col("out"), F.col("flag")
+    per = sides.groupBy("npi").agg(
+        F.countDistinct(F.when(out & flag, F.col("partner"))).alias("strong_out"),
+        F.countDistinct(F.when(~out & flag, F.col("partner"))).alias("strong_in"),
+        F.count(F.when(out & flag, 1)).alias("_strong_rows"),
+        F.count(F.when(out, 1)).alias("_out_rows"),
     )
-    s_in = strong.groupBy(F.col("dst").alias("npi")).agg(F.countDistinct("src").alias("strong_in"))
-    all_out = g.edges.groupBy(F.col("src").alias("npi")).agg(F.count(F.lit(1)).alias("_out_rows"))
-    active = s_out.select("npi").unionByName(s_in.select("npi")).distinct()
-    return (
-        active.join(s_out, "npi", "left")
-        .join(s_in, "npi", "left")
-        .join(all_out, "npi", "left")
-        .select(
-            "npi",
-            F.coalesce("strong_out", F.lit(0)).cast("bigint").alias("strong_out"),
-            F.coalesce("strong_in", F.lit(0)).cast("bigint").alias("strong_in"),
-            F.when(
-                F.col("_out_rows") > 0, F.coalesce("_strong_rows", F.lit(0)) / F.col("_out_rows")
-            ).alias("strong_share"),
-        )
+    return per.where((F.col("strong_out") > 0) | (F.col("strong_in") > 0)).select(
+        "npi",
+        "strong_out",
+        "strong_in",
+        F.when(F.col("_out_rows") > 0, F.col("_strong_rows") / F.col("_out_rows")).alias("strong_share"),
     )
 
 
@@ -412,30 +423,26 @@ FROM paths JOIN si ON paths.npi = si.npi JOIN so ON paths.npi = so.npi WHERE pat
 def provider_degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners, edge rows, shared patients each way and average outgoing wait per provider."""
     g = graph_of_year(spark, data_dir)
-    out = g.edges.groupBy(F.col("src").alias("npi")).agg(
-        F.countDistinct("dst").alias("out_partners"),
-        F.count(F.lit(1)).alias("out_edges"),
-        F.sum("patient_count").alias("patients_sent"),
-        F.avg("average_day_wait").alias("avg_out_wait"),
-    )
-    inc = g.edges.groupBy(F.col("dst").alias("npi")).agg(
-        F.countDistinct("src").alias("in_partners"),
-        F.count(F.lit(1)).alias("in_edges"),
-        F.sum("patient_count").alias("patients_received"),
+    out = F.col("out")
+    per = _edge_sides(g.edges).groupBy("npi").agg(
+        F.countDistinct(F.when(out, F.col("partner"))).alias("out_partners"),
+        F.countDistinct(F.when(~out, F.col("partner"))).alias("in_partners"),
+        F.count(F.when(out, 1)).alias("out_edges"),
+        F.count(F.when(~out, 1)).alias("in_edges"),
+        F.sum(F.when(out, F.col("patients"))).alias("patients_sent"),
+        F.sum(F.when(~out, F.col("patients"))).alias("patients_received"),
+        F.avg(F.when(out, F.col("wait"))).alias("avg_out_wait"),
     )
     zero = F.lit(0)
     return (
         g.vertices.select("npi")
-        .join(out, "npi", "left")
-        .join(inc, "npi", "left")
+        .join(per, "npi", "left")
         .select(
             "npi",
-            F.coalesce("out_partners", zero).cast("bigint").alias("out_partners"),
-            F.coalesce("in_partners", zero).cast("bigint").alias("in_partners"),
-            F.coalesce("out_edges", zero).cast("bigint").alias("out_edges"),
-            F.coalesce("in_edges", zero).cast("bigint").alias("in_edges"),
-            F.coalesce("patients_sent", zero).cast("bigint").alias("patients_sent"),
-            F.coalesce("patients_received", zero).cast("bigint").alias("patients_received"),
+            *[
+                F.coalesce(c, zero).cast("bigint").alias(c)
+                for c in ("out_partners", "in_partners", "out_edges", "in_edges", "patients_sent", "patients_received")
+            ],
             "avg_out_wait",
         )
     )
