@@ -251,3 +251,27 @@ EGO_NEIGHBORS_SQL = with_graph(f"""
 , s AS (SELECT DISTINCT {sql_trim('seed_npi')} AS seed FROM search_requests)
 SELECT DISTINCT t.seed, t.npi FROM (SELECT src AS seed, dst AS npi FROM edges UNION ALL SELECT dst, src FROM edges) t
 WHERE t.seed IN (SELECT seed FROM s WHERE seed IS NOT NULL AND seed <> '')""")
+
+
+LEADERS_K = 10
+
+
+def specialty_influence_leaders(spark: SparkSession, data_dir: str, k: int = LEADERS_K) -> DataFrame:
+    """Per specialty, the ``k`` providers with the highest PageRank, as a serving table for the influence view.
+
+    Scores are computed once on the whole closed graph; specialties are
+    taken as stored and null specialties are left out.
+    """
+    g = graph_of_year(spark, data_dir)
+    scored = g.vertices.where(F.col("specialty").isNotNull()).select("npi", "specialty").join(
+        rounded(graph_pagerank(g)), "npi"
+    )
+    return top_k(scored, _influence_order(), k, by=("specialty",)).select("specialty", "rank", "npi", "score")
+
+
+SPECIALTY_INFLUENCE_LEADERS_SQL = with_graph(_PR + f"""
+SELECT specialty, rank, npi, score FROM (
+  SELECT v.specialty, CAST(row_number() OVER (PARTITION BY v.specialty ORDER BY round(p.score, 6) DESC, v.npi) AS INTEGER) AS rank,
+         v.npi, round(p.score, 6) AS score
+  FROM vertices v JOIN pr10 p ON v.npi = p.npi WHERE v.specialty IS NOT NULL) t
+WHERE rank <= {LEADERS_K}""")

@@ -476,3 +476,38 @@ RECIPROCAL_PAIRS_SQL = with_graph("""
 , d AS (SELECT src, dst, CAST(coalesce(sum(patient_count), 0) AS BIGINT) AS p, count(*) AS c FROM edges WHERE src <> dst GROUP BY src, dst)
 SELECT x.src AS npi_a, x.dst AS npi_b, x.p AS ab_patients, y.p AS ba_patients, x.c AS ab_edges, y.c AS ba_edges
 FROM d x JOIN d y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst""".replace("\n, d AS", ", d AS", 1))
+
+
+def referral_concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each sender's shared patients are across its receivers.
+
+    Per sender (closed edges, self-loops excluded, null patient counts
+    skipped): receivers, total patients, the Herfindahl-Hirschman index
+    sum((volume / total)^2) -- 1.0 when one receiver takes everything, near
+    1 / receivers when spread evenly -- and the largest single share.
+    Senders whose total is 0 or null are left out.
+    """
+    e = graph_of_year(spark, data_dir).edges.where(F.col("src") != F.col("dst"))
+    vol = e.groupBy("src", "dst").agg(F.sum("patient_count").alias("volume"))
+    total = vol.groupBy("src").agg(F.sum("volume").alias("total"), F.count(F.lit(1)).alias("receivers"))
+    share = F.col("volume") / F.col("total")
+    return (
+        vol.join(total.where(F.col("total") > 0), "src")
+        .groupBy("src", "total", "receivers")
+        .agg(F.sum(share * share).alias("hhi"), F.max(share).alias("top_share"))
+        .select(
+            F.col("src").alias("npi"),
+            F.col("receivers").cast("bigint").alias("receivers"),
+            F.col("total").cast("bigint").alias("total"),
+            "hhi",
+            "top_share",
+        )
+    )
+
+
+REFERRAL_CONCENTRATION_INDEX_SQL = with_graph("""
+, vol AS (SELECT src, dst, sum(patient_count) AS volume FROM edges WHERE src <> dst GROUP BY src, dst),
+  tot AS (SELECT src, sum(volume) AS total, count(*) AS receivers FROM vol GROUP BY src)
+SELECT v.src AS npi, t.receivers, CAST(t.total AS BIGINT) AS total,
+       sum((v.volume / t.total) * (v.volume / t.total)) AS hhi, max(v.volume / t.total) AS top_share
+FROM vol v JOIN tot t ON v.src = t.src WHERE t.total > 0 GROUP BY v.src, t.receivers, t.total""".replace("\n, vol AS", ", vol AS", 1))
