@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from sharedcare.operators.build import ProviderGraph, closed_graph
+from sharedcare.session import stored_table
 from sharedcare.sources.tables import DEFAULT_YEAR, RawInputs
 
 
@@ -16,3 +17,18 @@ def graph_of_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     """The closed provider graph built from one data year of the folder's tables."""
     raw = inputs(spark, data_dir)
     return closed_graph(raw.utilization(), raw.quality(), raw.pairs(year))
+
+
+def stored_graph(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> ProviderGraph:
+    """The closed graph of one year, written once as tables under the checkpoint root.
+
+    Jobs that read the graph several times (paths, PageRank, neighbourhoods,
+    iterative algorithms) use this so the build runs once.  Vertices are
+    bucketed by ``npi`` and edges by ``src``, so the common edge-to-vertex
+    joins on the sender read both sides in place.
+    """
+    g = graph_of_year(spark, data_dir, year)
+    return ProviderGraph(
+        vertices=stored_table(g.vertices, "graph-vertices", ["npi"]),
+        edges=stored_table(g.edges, "graph-edges", ["src"]),
+    )

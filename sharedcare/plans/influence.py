@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.functions import trim_ws, zip5
@@ -10,19 +10,19 @@ from sharedcare.operators import build
 from sharedcare.operators.build import ProviderGraph
 from sharedcare.operators.centrality import ego_pagerank as ego_scores
 from sharedcare.operators.centrality import graph_pagerank, pagerank, rounded
-from sharedcare.operators.graph import directed_links, neighbor_cost, undirected_pairs
+from sharedcare.operators.graph import neighbor_cost, undirected_pairs
 from sharedcare.operators.ranking import top_k
-from sharedcare.plans.common import graph_of_year, inputs
+from sharedcare.plans.common import inputs, stored_graph
 from sharedcare.plans.request_batches import _REQ, requests_of_view
 from sharedcare.plans.search import DEFAULT_SPECIALTY
-from sharedcare.plans.sqltext import graph_ctes, pagerank_ctes, sql_trim, with_graph
+from sharedcare.plans.sqltext import pagerank_ctes, sql_trim, with_graph
 
 EGO_K = 5
 
 
 def provider_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of damped PageRank (d = 0.7) for every provider, rounded to six places."""
-    return rounded(graph_pagerank(graph_of_year(spark, data_dir)))
+    return rounded(graph_pagerank(stored_graph(spark, data_dir)))
 
 
 _PR = "\n, links AS (SELECT DISTINCT src, dst FROM edges),\n" + pagerank_ctes("vertices", "links")
@@ -32,7 +32,7 @@ PROVIDER_PAGERANK_SQL = with_graph(_PR + "\nSELECT npi, round(score, 6) AS score
 
 def weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank where each provider passes influence in proportion to shared patients."""
-    return rounded(graph_pagerank(graph_of_year(spark, data_dir), weighted=True))
+    return rounded(graph_pagerank(stored_graph(spark, data_dir), weighted=True))
 
 
 WEIGHTED_PAGERANK_SQL = with_graph(
@@ -55,7 +55,7 @@ def influence_ranking(graph: ProviderGraph) -> DataFrame:
 
 def influence_rank_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by PageRank within their specialty and zip code."""
-    return influence_ranking(graph_of_year(spark, data_dir)).select("specialty", "zip_code", "rank", "npi", "score")
+    return influence_ranking(stored_graph(spark, data_dir)).select("specialty", "zip_code", "rank", "npi", "score")
 
 
 INFLUENCE_RANK_BY_ZIP_SQL = with_graph(_PR + """
@@ -96,7 +96,7 @@ def provider_search(
     Scores and neighbour cost come from the whole graph; filtering happens
     afterwards.  Without ``zip_code`` the busiest zip code of the specialty is used.
     """
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     ranked = influence_ranking(g).where(F.col("specialty") == F.lit(specialty))
     if zip_code is None:
         ranked = ranked.join(busiest_zip(g, specialty), "zip_code", "left_semi")
@@ -132,7 +132,7 @@ def batch_provider_search(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("request_id", "specialty", zip5("_zip").alias("zip_code"))
         .where(F.col("specialty").isNotNull())
     )
-    ranked = influence_ranking(graph_of_year(spark, data_dir)).join(
+    ranked = influence_ranking(stored_graph(spark, data_dir)).join(
         reqs.select("specialty", "zip_code").distinct(), ["specialty", "zip_code"], "left_semi"
     )
     return reqs.join(ranked, ["specialty", "zip_code"]).select("request_id", "rank", "npi", "score", "neighbor_avg_cost")
@@ -156,7 +156,7 @@ def ego_pagerank(spark: SparkSession, data_dir: str, seed: str | None = None, k:
 
     Without ``seed`` the most connected vertex is used.
     """
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     seeds = most_connected_vertex(g) if seed is None else spark.createDataFrame([(seed,)], "seed string")
     return ego_scores(g.edges, seeds, k).select("rank", "npi", "score")
 
@@ -188,7 +188,7 @@ def batch_ego_pagerank(spark: SparkSession, data_dir: str, k: int = EGO_K) -> Da
         .select("request_id", trim_ws("seed_npi").alias("seed"))
         .where(F.col("seed") != "")
     )
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     answers = ego_scores(g.edges, reqs.select("seed").distinct(), k)
     return reqs.join(answers, "seed").select("request_id", "rank", "npi", "score")
 
@@ -243,7 +243,7 @@ def ego_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every seed named in search requests, its direct neighbours in the referral network."""
     from sharedcare.operators.centrality import neighbourhoods
 
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     return neighbourhoods(g.edges, requested_seeds(spark, data_dir)).select("seed", "npi")
 
 
@@ -262,7 +262,7 @@ def specialty_influence_leaders(spark: SparkSession, data_dir: str, k: int = LEA
     Scores are computed once on the whole closed graph; specialties are
     taken as stored and null specialties are left out.
     """
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     scored = g.vertices.where(F.col("specialty").isNotNull()).select("npi", "specialty").join(
         rounded(graph_pagerank(g)), "npi"
     )

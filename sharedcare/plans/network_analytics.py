@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sharedcare.operators.graph import neighbor_cost, strong_edges, undirected_pairs
 from sharedcare.operators.ranking import top_k
-from sharedcare.plans.common import graph_of_year
+from sharedcare.plans.common import graph_of_year, stored_graph
 from sharedcare.plans.sqltext import with_graph
 
 # Percentiles reported by the cost percentile jobs, in hundredths.
@@ -182,7 +182,7 @@ FROM vertices GROUP BY zip_code, specialty""")
 
 def neighbor_avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average cost per patient of each provider's distinct network neighbours."""
-    return neighbor_cost(graph_of_year(spark, data_dir))
+    return neighbor_cost(stored_graph(spark, data_dir))
 
 
 NEIGHBOR_AVG_COST_SQL_BODY = """
@@ -198,7 +198,7 @@ NEIGHBOR_AVG_COST_SQL = with_graph(NEIGHBOR_AVG_COST_SQL_BODY.lstrip("\n") + "\n
 
 def neighbor_cost_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's cost per patient against the mean cost of its neighbours."""
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     nc = neighbor_cost(g)
     joined = g.vertices.select("npi", "cost_per_patient").join(nc, "npi", "inner")
     both = joined.where(F.col("cost_per_patient").isNotNull() & F.col("neighbor_avg_cost").isNotNull())
@@ -237,7 +237,7 @@ def _endpoint_attrs(graph, attr: str) -> tuple[DataFrame, DataFrame]:
 
 def specialty_referral_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared patients flowing from each specialty to each specialty."""
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     src, dst = _endpoint_attrs(g, "specialty")
     e = g.edges.join(src, "src", "inner").join(dst, "dst", "inner")
     return e.groupBy("from_specialty", "to_specialty").agg(
@@ -258,7 +258,7 @@ GROUP BY a.specialty, b.specialty""")
 
 def zip_referral_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared patients flowing between five-character zip areas."""
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     src, dst = _endpoint_attrs(g, "zip_code")
     e = g.edges.join(src, "src", "inner").join(dst, "dst", "inner")
     return (
@@ -281,7 +281,7 @@ GROUP BY a.zip_code, b.zip_code, coalesce(a.zip_code = b.zip_code, false)""")
 
 def top_receivers_by_specialty(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each receiving specialty, the ``k`` providers receiving the most shared patients."""
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     recv = g.edges.groupBy(F.col("dst").alias("npi")).agg(
         F.sum("patient_count").alias("received"), F.countDistinct("src").alias("senders")
     )

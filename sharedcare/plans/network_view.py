@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharedcare.operators.build import ProviderGraph
 from sharedcare.operators.graph import PATH_KEY, first_two_hop_paths, strong_edges
-from sharedcare.plans.common import graph_of_year
+from sharedcare.plans.common import stored_graph
 from sharedcare.plans.search import DEFAULT_SPECIALTY
 from sharedcare.plans.sqltext import with_graph
 
@@ -58,7 +58,7 @@ def network_paths_by_specialty(
 
 def specialty_network(spark: SparkSession, data_dir: str, specialty: str = DEFAULT_SPECIALTY) -> DataFrame:
     """Strong two-hop referral chains starting at a provider of one specialty."""
-    return network_paths(graph_of_year(spark, data_dir), specialty)
+    return network_paths(stored_graph(spark, data_dir), specialty)
 
 
 _PATHS_CTE = """
@@ -82,7 +82,7 @@ LEFT JOIN vertices a ON a.npi = p.n_npi LEFT JOIN vertices b ON b.npi = p.p_npi
 
 def specialty_network_all_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 strong two-hop chains of every specialty, precomputed in one pass."""
-    return network_paths_by_specialty(graph_of_year(spark, data_dir))
+    return network_paths_by_specialty(stored_graph(spark, data_dir))
 
 
 SPECIALTY_NETWORK_ALL_SPECIALTIES_SQL = with_graph(_PATHS_CTE.lstrip("\n") + f"""
@@ -139,7 +139,7 @@ def drawable_elements(paths: DataFrame, graph: ProviderGraph) -> DataFrame:
 
 def network_elements(spark: SparkSession, data_dir: str, specialty: str = DEFAULT_SPECIALTY) -> DataFrame:
     """Nodes and edges to draw for the specialty network, with caption, size and thickness."""
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     return drawable_elements(network_paths(g, specialty), g)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.functions import clean_search
-from sharedcare.plans.common import graph_of_year, inputs
+from sharedcare.plans.common import graph_of_year, inputs, stored_graph
 from sharedcare.plans.network_view import PATH_LIMIT, _PATH_ORDER, _PATHS_CTE, network_paths_by_specialty
 from sharedcare.plans.search import _COST_PER_BENE, TOP_K, costliest_by_specialty
 from sharedcare.plans.sqltext import sql_clean_search, with_graph
@@ -55,7 +55,7 @@ FROM req JOIN lists ON req.specialty = lists.specialty WHERE req.result_view = '
 def batch_specialty_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 strong two-hop chains for every logged network-view search."""
     reqs = requests_of_view(spark, data_dir, "network").where(F.col("specialty").isNotNull())
-    g = graph_of_year(spark, data_dir)
+    g = stored_graph(spark, data_dir)
     paths = network_paths_by_specialty(g, reqs.select("specialty").distinct())
     return reqs.select("request_id", "specialty").join(paths, "specialty", "inner").select("request_id", *PATH_KEY)
 
