@@ -74,5 +74,7 @@ def stored_table(df, purpose: str, bucket_by: list[str] | tuple[str, ...] = (),
         return spark.read.parquet(path)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"sharedcare_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
-    df.write.mode("error").bucketBy(n, *bucket_by).option("path", path).saveAsTable(name)
+    # Hash-partitioning on the bucket columns first gives each task exactly one
+    # bucket, so the table has n files rather than up to tasks x n small ones.
+    df.repartition(n, *bucket_by).write.mode("error").bucketBy(n, *bucket_by).option("path", path).saveAsTable(name)
     return spark.table(name)
