@@ -65,3 +65,14 @@ class RawInputs:
 
     def requests(self) -> DataFrame:
         return self.table(REQUESTS)
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Run ``sql`` with each DataFrame of ``views`` registered as a temporary view under its key.
+
+    Parameters go in ``args`` and are referenced as ``:name`` markers, so user
+    text is passed as a value and never spliced into the statement.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})
