@@ -61,7 +61,7 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     pair_streams.start_pair_ingest(spark, landing, target, ckpt, files_per_trigger=1).awaitTermination()
     second.coalesce(1).write.mode("append").parquet(landing)
     pair_streams.start_pair_ingest(spark, landing, target, ckpt, files_per_trigger=1).awaitTermination()
-    assert _rows(read_pair_table(spark, target)) == _rows(current_pairs(spark.createDataFrame(RECORDS, PAIR_SCHEMA)))
+    assert _rows(pair_streams.read_current_pairs(spark, target)) == _rows(current_pairs(spark.createDataFrame(RECORDS, PAIR_SCHEMA)))
 
 
 def test_stream_dedup_across_restarts(spark, tmp_path):
