@@ -26,21 +26,25 @@ PROFILED_TABLES = ("provider_pairs", "provider_utilization", "quality_scores", "
 
 
 def quarantine_inputs(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
-    """Split each raw table into ``out/clean/<table>`` and ``out/quarantine/<table>`` (with its reason).
+    """Split the raw tables into a clean data folder and a quarantine folder.
 
-    Every row is classified once; clean rows keep their original columns so
-    downstream jobs can read them as inputs.
+    ``out/clean`` receives ``<table>.parquet`` for every input -- rows that
+    pass their field rules, original columns unchanged, and the search log as
+    it is -- so it can be handed to any job as its ``data_dir``.
+    ``out/quarantine/<table>`` holds the rejected rows with ``source`` and
+    ``reason``.  Every row is classified once.  Returns the quarantine paths.
     """
     raw = inputs(spark, data_dir)
     paths = {}
     for table in RULES:
         classified = classify(raw.table(table), table)
         original = [c for c in classified.columns if c not in ("source", "reason")]
-        clean_path = f"{out}/clean/{table}"
+        clean_path = f"{out}/clean/{table}.parquet"
         quarantine_path = f"{out}/quarantine/{table}"
         classified.where(F.col("reason").isNull()).select(*original).write.mode("error").parquet(clean_path)
         classified.where(F.col("reason").isNotNull()).write.mode("error").parquet(quarantine_path)
         paths[table] = quarantine_path
+    raw.requests().write.mode("error").parquet(f"{out}/clean/search_requests.parquet")
     return paths
 
 

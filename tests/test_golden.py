@@ -116,3 +116,15 @@ def test_components_and_reach(spark, golden):
     reach = dict(rows(communities.referral_reach_from_seed(spark, golden, seed="6"), "npi", "hops"))
     assert reach == {"6": 0, "1": 1, "2": 2, "3": 2, "7": 3}
     assert communities.referral_reach_from_seed(spark, golden, seed="404").count() == 0
+
+
+def test_quarantine_leaves_a_usable_clean_folder(spark, golden, tmp_path):
+    from sharedcare.plans import data_quality
+
+    out = str(tmp_path / "q")
+    data_quality.quarantine_inputs(spark, golden, out)
+    reasons = {(r["source"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine/*").collect()}
+    # Golden NPIs are one or two digits, so every row fails the ten-digit NPI rule.
+    assert reasons == {("provider_pairs", "bad_npi"), ("provider_utilization", "bad_npi"), ("quality_scores", "bad_npi")}
+    assert network_build.closed_vertices(spark, f"{out}/clean").count() == 0
+    assert spark.read.parquet(f"{out}/clean/search_requests.parquet").count() == 6
