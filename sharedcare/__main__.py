@@ -29,7 +29,10 @@ def available_jobs() -> dict:
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
+            params = list(sig.parameters.values())
+            takes_folder = [p.name for p in params[:2]] == ["spark", "data_dir"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if takes_folder and rest_optional and sig.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs
 

@@ -25,6 +25,10 @@ from sharedcare.session import scratch_folder
 
 KEY = ("from_npi", "to_npi", "pair_year")
 CURRENT_COLUMNS = ("from_npi", "to_npi", "pair_year", "patient_count", "average_day_wait", "loaded_at", "versions")
+CURRENT_SCHEMA = (
+    "from_npi string, to_npi string, patient_count int, average_day_wait int, loaded_at timestamp, versions bigint, "
+    "pair_year int"
+)
 
 
 def pair_versions(pairs: DataFrame) -> DataFrame:
@@ -96,4 +100,5 @@ def merge_into_pair_table(spark: SparkSession, target: str, incoming: DataFrame)
 
 
 def read_pair_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+    """The stored current pair table (empty when no load has written a row yet)."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(target).select(*CURRENT_COLUMNS)

@@ -108,6 +108,11 @@ SELECT npi, max({sql_int('final_mips_score')}) AS quality_score, count(*) AS row
 FROM quality_scores WHERE npi IS NOT NULL GROUP BY npi"""
 
 
+YEARLY_EDGE_SCHEMA = (
+    "rel_type string, src string, dst string, patient_count int, average_day_wait int, dangling boolean, pair_year int"
+)
+
+
 def write_yearly_edges(spark: SparkSession, data_dir: str, out: str, years: list[int] | None = None) -> None:
     """Build the edge table of each data year and write it under ``out`` partitioned by ``pair_year``.
 
@@ -132,7 +137,8 @@ def yearly_edge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "yearly-edges")
     write_yearly_edges(spark, data_dir, out)
     return (
-        spark.read.parquet(out)
+        spark.read.schema(YEARLY_EDGE_SCHEMA)
+        .parquet(out)
         .groupBy("pair_year")
         .agg(
             F.count(F.lit(1)).alias("edges"),

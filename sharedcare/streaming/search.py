@@ -39,5 +39,9 @@ def start_search_answers(
     return writer.start()
 
 
+ANSWER_SCHEMA = "request_id bigint, rank int, npi string, cost_per_bene double"
+
+
 def read_answers(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+    """Answers appended so far (through the sink's commit log, so only committed batches count)."""
+    return spark.read.schema(ANSWER_SCHEMA).parquet(sink)
