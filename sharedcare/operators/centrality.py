@@ -21,6 +21,12 @@ receiving a large share of all links costs one row per map task); the
 aggregate comes out hash-partitioned by destination, which is how the next
 round's join expects it.  Every few rounds the scores are written as a
 bucketed table too, which cuts lineage with a durable copy.
+
+Sources that send a large share of all links would make one bucket -- and
+one task -- hold that share, so they are split off: a source with more than
+1/n of the links is *hot* (there are fewer than n such sources), its links
+are stored unbucketed and evenly spread, and each round broadcasts the at
+most n hot scores to them.
 """
 
 from __future__ import annotations
@@ -29,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharedcare.operators.graph import both_directions, directed_links
-from sharedcare.session import checkpoint_root, stored_table
+from sharedcare.session import stored_table
 
 ITERATIONS = 10
 DAMPING = 0.7
@@ -63,26 +69,44 @@ def pagerank(
     vertices of their own group.
     """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = F.lit(1.0 - damping)
-
-    keys = stored_table(vertices.select(*by, "npi"), "pagerank-vertices", [*by, "npi"], n)
-    shares = stored_table(link_shares(links, by, weighted), "pagerank-links", [*by, "src"], n)
+    key = [*by, "npi"]
+
+    keys = stored_table(vertices.select(*key), "pagerank-vertices", key, n)
+    shares = link_shares(links, by, weighted)
+    # A source with more than 1/n of all links (at least 2) is hot; fewer than
+    # n sources can be, so their scores are a table of at most n rows.
+    total = shares.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(total / F.lit(n), F.lit(1.0))
+    hot_sources = stored_table(
+        shares.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("_out")).where(F.col("_out") > threshold).select(*by, "src"),
+        "pagerank-hot-sources",
+    )
+    tagged = shares.join(F.broadcast(hot_sources.withColumn("_hot", F.lit(True))), [*by, "src"], "left")
+    cold = stored_table(tagged.where(F.col("_hot").isNull()).drop("_hot"), "pagerank-links", [*by, "src"], n)
+    hot = stored_table(tagged.where(F.col("_hot").isNotNull()).drop("_hot"), "pagerank-hot-links")
 
     scores = keys.withColumn("score", base)
     for i in range(1, iterations + 1):
+        from_cold = scores.join(cold.withColumnRenamed("src", "npi"), key).select(
+            *by, "dst", (F.col("score") * F.col("share")).alias("_c")
+        )
+        hot_scores = scores.join(F.broadcast(hot_sources.withColumnRenamed("src", "npi")), key, "left_semi")
+        from_hot = hot.join(F.broadcast(hot_scores.withColumnRenamed("npi", "src")), [*by, "src"]).select(
+            *by, "dst", (F.col("score") * F.col("share")).alias("_c")
+        )
         incoming = (
-            scores.join(shares.withColumnRenamed("src", "npi"), [*by, "npi"])
+            from_cold.unionByName(from_hot)
             .groupBy(*by, "dst")
-            .agg(F.sum(F.col("score") * F.col("share")).alias("_in"))
+            .agg(F.sum("_c").alias("_in"))
             .withColumnRenamed("dst", "npi")
         )
-        scores = keys.join(incoming, [*by, "npi"], "left").select(
+        scores = keys.join(incoming, key, "left").select(
             *by, "npi", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score")
         )
         if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
-            scores = stored_table(scores, "pagerank-scores", [*by, "npi"], n)
+            scores = stored_table(scores, "pagerank-scores", key, n)
     return scores
 
 

@@ -23,12 +23,14 @@ def stored_graph(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -
     """The closed graph of one year, written once as tables under the checkpoint root.
 
     Jobs that read the graph several times (paths, PageRank, neighbourhoods,
-    iterative algorithms) use this so the build runs once.  Vertices are
-    bucketed by ``npi`` and edges by ``src``, so the common edge-to-vertex
-    joins on the sender read both sides in place.
+    iterative algorithms) use this so the build runs once.  Vertices (one row
+    per NPI) are bucketed by ``npi``.  Edges are stored unbucketed: bucketing
+    them by an endpoint would put every edge of a hub in one file read by one
+    task, whereas plain files split evenly and leave skewed joins to adaptive
+    execution.
     """
     g = graph_of_year(spark, data_dir, year)
     return ProviderGraph(
         vertices=stored_table(g.vertices, "graph-vertices", ["npi"]),
-        edges=stored_table(g.edges, "graph-edges", ["src"]),
+        edges=stored_table(g.edges, "graph-edges"),
     )
