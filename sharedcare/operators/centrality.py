@@ -83,21 +83,30 @@ def pagerank(
         shares.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("_out")).where(F.col("_out") > threshold).select(*by, "src"),
         "pagerank-hot-sources",
     )
-    tagged = shares.join(F.broadcast(hot_sources.withColumn("_hot", F.lit(True))), [*by, "src"], "left")
-    cold = stored_table(tagged.where(F.col("_hot").isNull()).drop("_hot"), "pagerank-links", [*by, "src"], n)
-    hot = stored_table(tagged.where(F.col("_hot").isNotNull()).drop("_hot"), "pagerank-hot-links")
+    has_hot = not hot_sources.isEmpty()
+    if has_hot:
+        tagged = stored_table(
+            shares.join(F.broadcast(hot_sources.withColumn("_hot", F.lit(True))), [*by, "src"], "left"),
+            "pagerank-tagged-links",
+        )
+        cold = stored_table(tagged.where(F.col("_hot").isNull()).drop("_hot"), "pagerank-links", [*by, "src"], n)
+        hot = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    else:
+        cold = stored_table(shares, "pagerank-links", [*by, "src"], n)
 
     scores = keys.withColumn("score", base)
     for i in range(1, iterations + 1):
-        from_cold = scores.join(cold.withColumnRenamed("src", "npi"), key).select(
-            *by, "dst", (F.col("score") * F.col("share")).alias("_c")
-        )
-        hot_scores = scores.join(F.broadcast(hot_sources.withColumnRenamed("src", "npi")), key, "left_semi")
-        from_hot = hot.join(F.broadcast(hot_scores.withColumnRenamed("npi", "src")), [*by, "src"]).select(
+        contributions = scores.join(cold.withColumnRenamed("src", "npi"), key).select(
             *by, "dst", (F.col("score") * F.col("share")).alias("_c")
         )
+        if has_hot:
+            hot_scores = scores.join(F.broadcast(hot_sources.withColumnRenamed("src", "npi")), key, "left_semi")
+            from_hot = hot.join(F.broadcast(hot_scores.withColumnRenamed("npi", "src")), [*by, "src"]).select(
+                *by, "dst", (F.col("score") * F.col("share")).alias("_c")
+            )
+            contributions = contributions.unionByName(from_hot)
         incoming = (
-            from_cold.unionByName(from_hot)
+            contributions
             .groupBy(*by, "dst")
             .agg(F.sum("_c").alias("_in"))
             .withColumnRenamed("dst", "npi")
