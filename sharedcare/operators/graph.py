@@ -58,7 +58,7 @@ def strong_edges(edges: DataFrame, patients_above: int = 20, wait_below: int = 1
     )
 
 
-def two_hop_paths(strong: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def two_hop_paths(strong: DataFrame, starts: DataFrame | None = None, second_hop_limit: int | None = None) -> DataFrame:
     """Paths n->p->q over two different edge rows, optionally starting only at ``starts`` (column ``npi``).
 
     Nodes may repeat (n->p->n is a path) but one edge row is never used twice,
@@ -79,6 +79,11 @@ def two_hop_paths(strong: DataFrame, starts: DataFrame | None = None) -> DataFra
         F.col("patient_count").alias("hop2_patient_count"),
         F.col("average_day_wait").alias("hop2_day_wait"),
     )
+    if second_hop_limit is not None:
+        from sharedcare.operators.ranking import top_k
+
+        order = [F.col(c).asc() for c in ("q_npi", "hop2_patient_count", "hop2_day_wait")]
+        hop2 = top_k(hop2, order, second_hop_limit, by=("p_npi",), rank="_hop2_rank").drop("_hop2_rank")
     same_edge = (
         (F.col("n_npi") == F.col("p_npi"))
         & (F.col("q_npi") == F.col("p_npi"))
@@ -136,7 +141,8 @@ def first_two_hop_paths(strong: DataFrame, starts: DataFrame, limit: int, by: tu
     counts the paths of each start vertex exactly (out-degree of the middle
     vertex, less the self-loop that cannot follow itself), keeps the
     smallest start vertices whose paths reach ``limit``, and lists paths for
-    those only.  The result is the same as sorting all paths.
+    those only, through at most ``limit + 1`` second hops per middle vertex.
+    The result is the same as sorting all paths.
     """
     from sharedcare.operators.ranking import top_k
 
@@ -157,5 +163,9 @@ def first_two_hop_paths(strong: DataFrame, starts: DataFrame, limit: int, by: tu
         .where(F.col("_before") < F.lit(limit))
         .select(F.col("n_npi").alias("npi"), *by)
     )
-    paths = two_hop_paths(strong, needed)
+    # For a fixed first hop, paths order by the second hop, so only the first
+    # limit + 1 second hops of a middle vertex can reach the answer (one more
+    # than the limit, in case the self-loop that cannot follow itself is among
+    # them).  A middle vertex with a huge out-degree thus adds few rows.
+    paths = two_hop_paths(strong, needed, second_hop_limit=limit + 1)
     return top_k(paths, path_order(), limit, by=by, rank="_path_rank").drop("_path_rank")

@@ -348,25 +348,29 @@ FROM act LEFT JOIN so ON act.npi = so.npi LEFT JOIN si ON act.npi = si.npi LEFT
 
 
 def sender_top_receiver_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sender, the receiver taking the largest share of its shared patients."""
+    """For each sender, the receiver taking the largest share of its shared patients.
+
+    Grouped aggregates only: the largest volume per sender, then the smallest
+    receiver holding it.  No window sorts a sender's whole receiver list, so
+    a sender with a huge number of receivers is combined map-side like any other.
+    """
     e = graph_of_year(spark, data_dir).edges.where(F.col("src") != F.col("dst"))
     vol = e.groupBy("src", "dst").agg(F.sum("patient_count").alias("volume"))
     per_sender = vol.groupBy("src").agg(
-        F.sum("volume").alias("total"), F.count(F.lit(1)).alias("receivers")
+        F.sum("volume").alias("total"), F.count(F.lit(1)).alias("receivers"), F.max("volume").alias("volume")
     )
-    w = Window.partitionBy("src").orderBy(F.col("volume").desc_nulls_last(), F.col("dst").asc())
-    top = vol.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return (
-        top.join(per_sender, "src", "inner")
-        .where(F.col("total") > 0)
-        .select(
-            F.col("src").alias("npi"),
-            F.col("dst").alias("top_receiver"),
-            F.col("volume").cast("bigint").alias("top_volume"),
-            F.col("total").cast("bigint").alias("total"),
-            (F.col("volume") / F.col("total")).alias("top_share"),
-            F.col("receivers").cast("bigint").alias("receivers"),
-        )
+    top = (
+        vol.join(per_sender.where(F.col("total") > 0).select("src", "volume"), ["src", "volume"], "left_semi")
+        .groupBy("src", "volume")
+        .agg(F.min("dst").alias("dst"))
+    )
+    return top.join(per_sender.drop("volume"), "src").select(
+        F.col("src").alias("npi"),
+        F.col("dst").alias("top_receiver"),
+        F.col("volume").cast("bigint").alias("top_volume"),
+        F.col("total").cast("bigint").alias("total"),
+        (F.col("volume") / F.col("total")).alias("top_share"),
+        F.col("receivers").cast("bigint").alias("receivers"),
     )
 
 
