@@ -116,7 +116,8 @@ def pagerank(
         )
         if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
             scores = stored_table(scores, "pagerank-scores", key, n)
-    return scores
+    # The result is stored too: callers join, rank and filter it several times.
+    return stored_table(scores, "pagerank-scores", key, n)
 
 
 def graph_pagerank(graph, weighted: bool = False, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

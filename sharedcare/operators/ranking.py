@@ -32,3 +32,39 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     """Keep each key's first row under ``order``."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+
+
+def rank_within_groups(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], rank: str = "rank", purpose: str = "ranking"
+) -> DataFrame:
+    """Number every row within its ``by`` group by ``order``, from 1, without sorting a group in one task.
+
+    A window partitioned by the group would hand a group holding a large
+    share of all rows to a single task.  Instead the rows are sorted globally
+    by (group, order) -- range partitioning splits a large group over many
+    tasks -- and stored with their slice number, so every later step sees the
+    same slices.  Each row's rank is the number of rows of its group in
+    earlier slices plus its position within its own slice; both are computed
+    over bounded pieces (one slice, or one count per slice).  Null groups rank
+    among themselves.
+    """
+    from sharedcare.session import stored_table
+
+    group_order = [F.col(c).asc_nulls_first() for c in by]
+    # The range sort samples its input in a job of its own; a stored input
+    # keeps that from recomputing everything upstream.
+    stored = stored_table(df, f"{purpose}-input")
+    sliced = stored_table(
+        stored.orderBy(*group_order, *order).withColumn("_slice", F.spark_partition_id()), f"{purpose}-sorted"
+    )
+    counts = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_slice", *[F.col(c).alias(f"_g_{c}") for c in by], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order))
+    cond = [F.col("_slice") == F.col("_o_slice")] + [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in by]
+    return (
+        sliced.withColumn("_pos", position)
+        .join(offsets.withColumnRenamed("_slice", "_o_slice"), cond)
+        .withColumn(rank, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .drop("_slice", "_o_slice", "_pos", "_offset", *[f"_g_{c}" for c in by])
+    )

@@ -11,7 +11,7 @@ from sharedcare.operators.build import ProviderGraph
 from sharedcare.operators.centrality import ego_pagerank as ego_scores
 from sharedcare.operators.centrality import graph_pagerank, pagerank, rounded
 from sharedcare.operators.graph import neighbor_cost, undirected_pairs
-from sharedcare.operators.ranking import top_k
+from sharedcare.operators.ranking import rank_within_groups, top_k
 from sharedcare.plans.common import graph_of_year, inputs, stored_graph
 from sharedcare.plans.request_batches import _REQ, requests_of_view
 from sharedcare.plans.search import DEFAULT_SPECIALTY
@@ -50,7 +50,7 @@ def influence_ranking(graph: ProviderGraph) -> DataFrame:
     """Every vertex ranked by PageRank within its (specialty, zip_code) group, with neighbour cost."""
     scores = rounded(graph_pagerank(graph))
     v = graph.vertices.join(scores, "npi").join(neighbor_cost(graph), "npi")
-    return top_k(v, _influence_order(), None, by=("specialty", "zip_code"))
+    return rank_within_groups(v, ("specialty", "zip_code"), _influence_order(), purpose="influence-ranking")
 
 
 def influence_rank_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def provider_search(
         ranked = ranked.join(busiest_zip(g, specialty), "zip_code", "left_semi")
     else:
         ranked = ranked.where(F.col("zip_code") == F.lit(zip_code))
-    return ranked.select(*SEARCH_COLUMNS)
+    return ranked.select(*SEARCH_COLUMNS).orderBy("rank")
 
 
 _NAC = """

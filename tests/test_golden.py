@@ -97,7 +97,7 @@ def test_ego_pagerank(spark, golden):
 
 def test_provider_search(spark, golden):
     got = influence.provider_search(spark, golden, "Urology", "02101").collect()
-    assert [r["npi"] for r in got] == ["2", "1"]
+    assert [(r["rank"], r["npi"]) for r in got] == [(1, "2"), (2, "1")]
 
 
 def test_batch_requests(spark, golden):

@@ -33,3 +33,20 @@ def test_hub_middle_and_self_loop(spark, limit):
     starts = spark.createDataFrame([("a",), ("h",)], "npi string")
     got = [tuple(r[c] for c in PATH_KEY) for r in first_two_hop_paths(df, starts, limit).collect()]
     assert sorted(got) == _brute(edges, {"a", "h"}, limit)
+
+
+def test_rank_within_large_and_null_groups(spark):
+    from pyspark.sql import functions as F
+
+    from sharedcare.operators.ranking import rank_within_groups
+
+    rng = random.Random(5)
+    # One group holds most rows; scores repeat so the npi tie-break matters; some groups are null.
+    rows = [(("big" if rng.random() < 0.7 else rng.choice(["s1", "s2", None])), f"n{i:04d}", rng.randint(0, 20) / 4) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, npi string, score double").repartition(16)
+    got = {r["npi"]: r["rank"] for r in rank_within_groups(df, ("g",), [F.col("score").desc(), F.col("npi").asc()]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want.update({r[1]: i + 1 for i, r in enumerate(members)})
+    assert got == want
