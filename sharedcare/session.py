@@ -78,3 +78,32 @@ def stored_table(df, purpose: str, bucket_by: list[str] | tuple[str, ...] = (),
     # bucket, so the table has n files rather than up to tasks x n small ones.
     df.repartition(n, *bucket_by).write.mode("error").bucketBy(n, *bucket_by).option("path", path).saveAsTable(name)
     return spark.table(name)
+
+
+def split_hot_keys(df, key: list[str] | tuple[str, ...], purpose: str, buckets: int | None = None):
+    """Store ``df`` for repeated joins on ``key``, splitting off keys that hold too many rows.
+
+    A key with more than 1/n of all rows (n = ``buckets``, default the shuffle
+    partition count; at least 2 rows) is *hot*; fewer than n keys can be.
+    Rows of other keys are stored bucketed by ``key`` so joins on it read
+    them in place; rows of hot keys are stored unbucketed, spread evenly over
+    files.  Returns ``(cold, hot, hot_keys)``; ``hot`` and ``hot_keys`` are
+    None when no key is hot.  ``hot_keys`` has fewer than n rows, so callers
+    may broadcast tables keyed by it.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(total / F.lit(n), F.lit(1.0))
+    hot_keys = stored_table(
+        df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold).select(*key),
+        f"{purpose}-hot-keys",
+    )
+    if hot_keys.isEmpty():
+        return stored_table(df, purpose, key, n), None, None
+    tagged = stored_table(df.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), list(key), "left"), f"{purpose}-tagged")
+    cold = stored_table(tagged.where(F.col("_hot").isNull()).drop("_hot"), purpose, key, n)
+    hot = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    return cold, hot, hot_keys
