@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked through in pieces of about this many bytes, to bound a task's memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E6C63D0876A9A35  # any odd number; powers of it weigh the bytes of a word
 _MASK = (1 << 64) - 1
@@ -57,8 +57,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts of about ``PIECE_BYTES``.
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole texts of about ``size`` bytes.
 
     Yields ``(first, last, data, bounds)``: the texts ``first`` to ``last - 1``
     lie in ``data`` (bytes) at ``bounds[i]:bounds[i + 1]``.  Null texts are empty.
@@ -71,7 +71,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), n)
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
