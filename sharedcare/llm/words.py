@@ -77,6 +77,20 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int,
         first = last
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums over bytes from which ``string_hashes`` takes the hash of any substring."""
+    up, _ = _powers.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+    return total
+
+
+def string_hashes(sums: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Hashes of the substrings of the given sizes at the given starts."""
+    _, down = _powers.upto(len(sums))
+    return mix((sums[start + size] - sums[start]) * down[start])
+
+
 class Words(NamedTuple):
     """Word hashes of several texts; text ``i`` has the words ``first[i]:first[i + 1]``."""
 
@@ -96,11 +110,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _powers.upto(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start])
-    return Words(hashes, np.searchsorted(start, bounds))
+    return Words(string_hashes(byte_sums(_LOWER[data]), start, end - start), np.searchsorted(start, bounds))
 
 
 def runs_of_words(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
