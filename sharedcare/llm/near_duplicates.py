@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.llm.inputs import corpus_table
@@ -158,19 +158,24 @@ def group_links(links: DataFrame) -> DataFrame:
             return labels
 
 
+def text_id_of(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``group`` and ``text_id``.
+    """One row per row of ``docs``: ``key``, ``group``, ``text_id`` and whether the row ``stays`` of its group.
 
     Texts with at least ``threshold`` of their different ``size``-word shingles
     in common are linked, and linked texts have the same ``group``: the smallest
     key among them.  Equal texts are one text.  A text with fewer words has one
     shingle; one without words is only grouped with equal ones.  A null text is
-    in no group but that of its own key.  ``text_id`` tells equal texts apart from similar ones.
+    in no group but that of its own key.  ``text_id`` is null for a null text and the same for equal ones.
     """
     spark = docs.sparkSession
     sketch = F.arrow_udf(lambda t: band_keys(t, size), "array<long>")
     shingled = F.arrow_udf(lambda t: shingle_sets(t, size), "binary")
-    text_id = F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
+    text_id = text_id_of(F.col(text))
     rows = stored_table(docs.select(F.col(key).alias("key"), text_id.alias("text_id"), F.col(text).isNull().alias("no_text"), sketch(F.col(text)).alias("bands")), "text-sketches")
     texts = rows.where(~F.col("no_text")).groupBy("text_id").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
     placed = texts.select("text_id", "key", F.explode("bands").alias("bucket"))
@@ -201,16 +206,29 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     node = pa.struct([("x", pa.int64()), ("y", pa.int64())])
     links = members.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a struct<x:long,y:long>, b struct<x:long,y:long>")
-    labels = group_links(links)
-    groups = labels.join(texts.select(F.col("text_id").alias("node"), "key"), "node")
-    smallest = groups.groupBy("label").agg(F.min("key").alias("group"))
-    groups = texts.select("text_id", "key").join(groups.select(F.col("node").alias("text_id"), "label").join(smallest, "label"), "text_id", "left")
-    groups = groups.select("text_id", F.coalesce("group", "key").alias("group"))
-    return rows.select("key", "no_text", F.when(~F.col("no_text"), F.col("text_id")).alias("text_id")).join(groups, "text_id", "left").select(
-        F.col("key").alias(key), F.coalesce("group", "key").alias("group"), "text_id"
+    labels = group_links(links).select(F.col("node").alias("text_id"), "label")
+    # Of a group, the text with the smallest key stays; one without a key only if none has one.
+    own = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_id")
+    labelled = texts.select("text_id", own.alias("own")).join(labels, "text_id", "left")
+    stays = labelled.where("label is not null").groupBy("label").agg(F.min("own").alias("stays"))
+    groups = labelled.join(stays, "label", "left").select("text_id", F.coalesce("stays", "own").alias("stays"))
+    found = rows.select("key", F.when(~F.col("no_text"), F.col("text_id")).alias("text_id")).join(groups, "text_id", "left")
+    stays_itself = F.col("key").eqNullSafe(F.col("stays.key")) & (F.col("text_id") == F.col("stays.text_id"))
+    return found.select(
+        F.col("key").alias(key), F.when(F.col("stays").isNull(), F.col("key")).otherwise(F.col("stays.key")).alias("group"),
+        "text_id", F.coalesce(stays_itself, F.lit(True)).alias("stays"),
     )
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of every near-duplicate group; rows without a text all stay."""
+    stays = near_duplicate_groups(docs, key, text).where("stays and text_id is not null").select(F.col(key).alias("_key"), "text_id").distinct()
+    marked = docs.withColumn("_text_id", text_id_of(F.col(text)))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_id") == F.col("text_id"))
+    kept = marked.where(F.col(text).isNotNull()).join(stays, same, "left_semi").dropDuplicates([key, "_text_id"])
+    return kept.unionByName(marked.where(F.col(text).isNull())).drop("_text_id")
+
+
 def _runs(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
     """Consecutive rows with the same value of ``by``, also where a run spans batches."""
     held: list[pa.RecordBatch] = []
