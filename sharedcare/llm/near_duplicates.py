@@ -209,9 +209,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     labels = group_links(links).select(F.col("node").alias("text_id"), "label")
     # Of a group, the text with the smallest key stays; one without a key only if none has one.
     own = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_id")
-    labelled = texts.select("text_id", own.alias("own")).join(labels, "text_id", "left")
-    stays = labelled.where("label is not null").groupBy("label").agg(F.min("own").alias("stays"))
-    groups = labelled.join(stays, "label", "left").select("text_id", F.coalesce("stays", "own").alias("stays"))
+    named = texts.select("text_id", own.alias("own"))
+    linked = named.join(labels, "text_id")
+    stays = linked.groupBy("label").agg(F.min("own").alias("stays"))
+    linked = linked.join(stays, "label").select("text_id", "stays")
+    groups = named.join(linked, "text_id", "left").select("text_id", F.coalesce("stays", "own").alias("stays"))
     found = rows.select("key", F.when(~F.col("no_text"), F.col("text_id")).alias("text_id")).join(groups, "text_id", "left")
     stays_itself = F.col("key").eqNullSafe(F.col("stays.key")) & (F.col("text_id") == F.col("stays.text_id"))
     return found.select(
