@@ -21,8 +21,6 @@ from sharedcare.llm.inputs import corpus_table
 UNDETERMINED = "und"
 #: Longest and shortest character n-grams of unseen words; ``<`` and ``>`` mark a word's ends.
 LONGEST, SHORTEST = 5, 1
-#: Unseen words whose scores a task keeps.
-REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -32,45 +30,50 @@ class LanguageModel:
 
     def __init__(self, counts: list[tuple[str, str, int]]) -> None:
         self.languages = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, np.ndarray] = {}
-        grams: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-        zero = np.zeros(len(self.languages))
+        # Every word and n-gram has a row in one table; n-grams are told apart by their length.
+        self.words: dict[str, int] = {}
+        self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        kinds = [self.words, *self.grams[SHORTEST:]]
+        tables: list[list[list[float]]] = [[] for _ in kinds]
         for lang, word, n in counts:
-            words.setdefault(word, zero.copy())[column[lang]] += n
-            for size in range(SHORTEST, LONGEST + 1):
-                for gram in _grams(word, size):
-                    grams[size].setdefault(gram, zero.copy())[column[lang]] += n
-        self.words = _log_frequencies(words)
-        self.grams = [_log_frequencies(g) for g in grams]
-        self.unseen: dict[str, np.ndarray] = {}
-
-    def score(self, word: str) -> np.ndarray:
-        """Log score of a lower-case word in each language."""
-        known = self.words.get(word)
-        if known is None:
-            known = self.unseen.get(word)
-        if known is None:
-            known = self._back_off(word)
-            if len(self.unseen) >= REMEMBERED:
-                self.unseen.clear()
-            self.unseen[word] = known
-        return known
-
-    def _back_off(self, word: str) -> np.ndarray:
+            column = self.languages.index(lang)
+            units = [[word], *(_grams(word, size) for size in range(SHORTEST, LONGEST + 1))]
+            for rows, table, found in zip(kinds, tables, units, strict=True):
+                for unit in found:
+                    row = rows.setdefault(unit, len(table))
+                    if row == len(table):
+                        table.append([0.5] * len(self.languages))
+                    table[row][column] += n
+        start = 0
+        for rows, table in zip(kinds, tables, strict=True):
+            for unit in rows:
+                rows[unit] += start
+            start += len(table)
+        counted = [np.array(t) for t in tables if t]
+        self.table = np.concatenate([np.log(t / t.sum(axis=0)) for t in counted]).astype(np.float32) if counted else np.zeros((0, 0))
+
+    def _back_off(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of an unseen word that are known."""
         for size in range(LONGEST, SHORTEST - 1, -1):
-            table = self.grams[size]
-            seen = [table[g] for g in _grams(word, size) if g in table]
+            known = self.grams[size]
+            seen = [known[g] for g in _grams(word, size) if g in known]
             if seen:
-                return np.mean(seen, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return seen
+        return []
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among the learned ones."""
         words = Counter(_WORD.findall(text.lower())) if text else None
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        scores = np.array(list(words.values()), dtype=np.float64) @ np.array([self.score(w) for w in words])
+        rows: list[int] = []
+        weights: list[float] = []
+        for word, n in words.items():
+            row = self.words.get(word)
+            seen = [row] if row is not None else self._back_off(word)
+            rows += seen
+            weights += [n / len(seen)] * len(seen)
+        scores = np.array(weights) @ self.table[rows] if rows else np.zeros(len(self.languages))
         odds = np.exp(scores - scores.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -81,13 +84,6 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.5
-    return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32), strict=True))
-
-
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 20_000, max_words: int = 60_000) -> LanguageModel:
     """Fit on about ``max_docs`` documents, chosen by a hash of their text, and their most frequent words.
 

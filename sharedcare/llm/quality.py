@@ -55,9 +55,14 @@ def _index_pool() -> np.ndarray:
     return out
 
 
+def index_place(word: str) -> int:
+    """Where a word's index vector stands in the pool; it depends on the word alone."""
+    return crc32(word.encode("utf-8", "replace")) % POOL
+
+
 def index_vector(word: str) -> np.ndarray:
-    """The sparse random vector of a word; it depends on the word alone."""
-    return _index_pool()[crc32(word.encode("utf-8", "replace")) % POOL]
+    """The sparse random vector of a word."""
+    return _index_pool()[index_place(word)]
 
 
 def _context_sums(vocabulary: list[str], texts: Iterator[str | None]) -> np.ndarray:
@@ -83,7 +88,10 @@ class QualityModel:
     """Word vectors and the network on top of them."""
 
     def __init__(self, vocabulary: list[str], context: np.ndarray) -> None:
-        self.vectors = {w: _unit(_unit(c) + index_vector(w)) for w, c in zip(vocabulary, context, strict=True)}
+        self.row = {w: i for i, w in enumerate(vocabulary)}
+        known = [_unit(_unit(c) + index_vector(w)) for w, c in zip(vocabulary, context, strict=True)]
+        # Words that were not seen have the row of their index vector.
+        self.vectors = np.concatenate([np.array(known, dtype=np.float32).reshape(-1, DIMENSIONS), _index_pool()])
         self.layers: list[np.ndarray] = []
         self.temperature = 1.0
 
@@ -93,9 +101,9 @@ class QualityModel:
         if not words:
             return np.zeros(DIMENSIONS, dtype=np.float32)
         counts = np.array(list(words.values()), dtype=np.float32)
-        known = self.vectors
-        vectors = [known[w] if w in known else index_vector(w) for w in words]
-        return counts @ np.array(vectors) / counts.sum()
+        row, unseen = self.row, len(self.row)
+        rows = [row[w] if w in row else unseen + index_place(w) for w in words]
+        return counts @ self.vectors[rows] / counts.sum()
 
     def fit(self, pooled: np.ndarray, labels: np.ndarray) -> None:
         """Train on nine tenths of the rows; fit the temperature on the rest."""

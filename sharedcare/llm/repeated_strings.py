@@ -28,7 +28,7 @@ from sharedcare.session import stored_table
 #: Bytes that choose the sample of a window.
 SAMPLE_BYTES = 28
 #: Text per bucket of suffixes and per part of documents.
-BUCKET_BYTES, PART_BYTES = 16 << 20, 8 << 20
+BUCKET_BYTES, PART_BYTES = 8 << 20, 6 << 20
 #: A bucket key with more different runs than this has its windows dealt out one by one.
 CROWDED = 50_000
 
