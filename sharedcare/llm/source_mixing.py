@@ -25,7 +25,8 @@ DOCS_PER_SLICE = 5000
 
 def token_count(text: Column) -> Column:
     """Words between white space; 0 for a null text."""
-    return F.coalesce(F.size(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")) - (F.trim(text) == "").cast("int"), F.lit(0)).cast("long")
+    space = lambda at: F.substring(text, at, 1).rlike(r"\s").cast("int")
+    return F.when(F.length(text) > 0, F.size(F.split(text, r"\s+")) - space(1) - space(-1)).otherwise(0).cast("long")
 
 
 def _boundary(sources: DataFrame, holds, rises: bool) -> float:
@@ -99,13 +100,15 @@ def mix_sources(
     )
     uses = uses.withColumn("place", F.xxhash64(F.lit(seed), "epoch", key, text)).withColumn("_slice", F.pmod("place", "_slices"))
     slice_of = ["_source", "epoch", "_slice"]
+    # The key is never null, so window and join share one shuffle of the documents.
+    uses = uses.withColumn("_in", F.xxhash64(*slice_of))
     before = Window.partitionBy("_source", "epoch").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = uses.groupBy(*slice_of).agg(F.sum("n_tokens").alias("_held"))
-    slices = slices.select(*(F.col(c).alias(f"{c}_") for c in slice_of), F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"))
-    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in slice_of]
-    within = Window.partitionBy(*slice_of).orderBy("place", key).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("epoch") * F.col("_tokens") + F.col("_before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
-    placed = uses.join(slices, same).withColumn("_start", start).where(F.col("_start") < F.col("_budget"))
+    slices = uses.groupBy("_in", *slice_of).agg(F.sum("n_tokens").alias("_held"))
+    slices = slices.select("_in", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_in").orderBy("place", key).rowsBetween(Window.unboundedPreceding, -1)
+    uses = uses.withColumn("_ahead", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+    start = F.col("epoch") * F.col("_tokens") + F.col("_before") + F.col("_ahead")
+    placed = uses.join(slices, "_in").withColumn("_start", start).where(F.col("_start") < F.col("_budget"))
     return placed.select(
         *(F.col(c) for c in docs.columns if c not in named), "n_tokens", "epoch",
         F.floor(F.col("_start") / F.col("_per_block")).alias("block"), "place",
