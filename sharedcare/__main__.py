@@ -37,12 +37,14 @@ def available_jobs() -> dict:
     return jobs
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
+def _value(job, name: str, text: str):
+    """A parameter's text as the type the job declares for it; text such as ``02101`` stays text."""
+    if name not in inspect.signature(job).parameters:
+        raise ValueError(f"{job.__name__} has no parameter {name}")
+    declared = str(inspect.signature(job).parameters[name].annotation)
+    for kind in (int, float):
+        if kind.__name__ in declared:
+            return kind(text)
     return text
 
 
@@ -65,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"sharedcare-{args.job}").getOrCreate()
     kwargs = dict(p.split("=", 1) for p in args.param)
-    result = jobs[args.job](spark, args.data_dir, **{k: _value(v) for k, v in kwargs.items()})
+    result = jobs[args.job](spark, args.data_dir, **{k: _value(jobs[args.job], k, v) for k, v in kwargs.items()})
     result.write.mode(args.mode).parquet(args.output)
 
 

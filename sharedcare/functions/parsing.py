@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Ten ASCII digits: the shape of a national provider identifier.
-NPI_SHAPE = r"^[0-9]{10}$"
+NPI_SHAPE = r"^[0-9]{10}\z"
 
 # One enclosing pair of backticks, as the search form wraps specialty names.
 BACKTICKED = r"(?s)^`(.*)`$"

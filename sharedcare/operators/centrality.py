@@ -74,7 +74,7 @@ def pagerank(
     key = [*by, "npi"]
 
     keys = stored_table(vertices.select(*key), "pagerank-vertices", key, n)
-    shares = link_shares(links, by, weighted)
+    shares = stored_table(link_shares(links, by, weighted), "pagerank-shares")
     # A source with more than 1/n of all links (at least 2) is hot; fewer than
     # n sources can be, so their scores are a table of at most n rows.
     total = shares.select(F.count(F.lit(1))).scalar()
@@ -114,7 +114,8 @@ def pagerank(
         scores = keys.join(incoming, key, "left").select(
             *by, "npi", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score")
         )
-        if checkpoint_every and i % checkpoint_every == 0 and i < iterations:
+        # With hot sources a round reads the scores twice, so they are stored before the plan can double.
+        if i < iterations and (has_hot or (checkpoint_every and i % checkpoint_every == 0)):
             scores = stored_table(scores, "pagerank-scores", key, n)
     # The result is stored too: callers join, rank and filter it several times.
     return stored_table(scores, "pagerank-scores", key, n)

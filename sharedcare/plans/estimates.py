@@ -12,7 +12,7 @@ from sharedcare.sources.tables import DEFAULT_YEAR
 
 
 def approx_distinct_neighbors(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Estimated number of distinct referral partners of each provider (HyperLogLog++, 1% deviation)."""
+    """Estimated number of distinct referral partners of each provider from sketches that start small."""
     p = inputs(spark, data_dir).pairs(year)
     f, t = trim_ws("from_npi"), trim_ws("to_npi")
     sides = F.array(F.struct(f.alias("npi"), t.alias("partner")), F.struct(t.alias("npi"), f.alias("partner")))
@@ -21,7 +21,8 @@ def approx_distinct_neighbors(spark: SparkSession, data_dir: str, year: int = DE
         .select(F.inline(sides))
         .where(F.col("npi") != F.col("partner"))
     )
-    return distinct_estimate(links, ["npi"], "partner", 0.01).withColumnRenamed("est", "est_partners")
+    sketch = F.hll_sketch_agg("partner", F.lit(12))
+    return links.groupBy("npi").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_partners"))
 
 
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

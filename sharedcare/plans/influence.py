@@ -46,16 +46,23 @@ def _influence_order() -> list:
     return [F.col("score").desc(), F.col("npi").asc()]
 
 
-def influence_ranking(graph: ProviderGraph) -> DataFrame:
-    """Every vertex ranked by PageRank within its (specialty, zip_code) group, with neighbour cost."""
-    scores = rounded(graph_pagerank(graph))
-    v = graph.vertices.join(scores, "npi").join(neighbor_cost(graph), "npi")
+def influence_ranking(graph: ProviderGraph, groups: DataFrame | None = None, with_cost: bool = True) -> DataFrame:
+    """Vertices ranked by PageRank within their (specialty, zip_code) group, with neighbour cost if asked for.
+
+    Scores come from the whole graph; only the given ``groups`` are ranked.
+    """
+    v = graph.vertices
+    if groups is not None:
+        v = v.join(groups, ["specialty", "zip_code"], "left_semi")
+    v = v.join(rounded(graph_pagerank(graph)), "npi")
+    if with_cost:
+        v = v.join(neighbor_cost(graph), "npi")
     return rank_within_groups(v, ("specialty", "zip_code"), _influence_order(), purpose="influence-ranking")
 
 
 def influence_rank_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by PageRank within their specialty and zip code."""
-    return influence_ranking(stored_graph(spark, data_dir)).select("specialty", "zip_code", "rank", "npi", "score")
+    return influence_ranking(stored_graph(spark, data_dir), with_cost=False).select("specialty", "zip_code", "rank", "npi", "score")
 
 
 INFLUENCE_RANK_BY_ZIP_SQL = with_graph(_PR + """
@@ -93,15 +100,12 @@ def provider_search(
 ) -> DataFrame:
     """Providers of a specialty and zip code ranked by influence, with cost, score and neighbours' cost.
 
-    Scores and neighbour cost come from the whole graph; filtering happens
-    afterwards.  Without ``zip_code`` the busiest zip code of the specialty is used.
+    Scores and neighbour cost come from the whole graph; only matching
+    providers are ranked.  Without ``zip_code`` the busiest zip code of the specialty is used.
     """
     g = stored_graph(spark, data_dir)
-    ranked = influence_ranking(g).where(F.col("specialty") == F.lit(specialty))
-    if zip_code is None:
-        ranked = ranked.join(busiest_zip(g, specialty), "zip_code", "left_semi")
-    else:
-        ranked = ranked.where(F.col("zip_code") == F.lit(zip_code))
+    area = busiest_zip(g, specialty) if zip_code is None else spark.createDataFrame([(zip_code,)], "zip_code string")
+    ranked = influence_ranking(g, area.withColumn("specialty", F.lit(specialty)))
     return ranked.select(*SEARCH_COLUMNS).orderBy("rank")
 
 
@@ -132,9 +136,7 @@ def batch_provider_search(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("request_id", "specialty", zip5("_zip").alias("zip_code"))
         .where(F.col("specialty").isNotNull())
     )
-    ranked = influence_ranking(stored_graph(spark, data_dir)).join(
-        reqs.select("specialty", "zip_code").distinct(), ["specialty", "zip_code"], "left_semi"
-    )
+    ranked = influence_ranking(stored_graph(spark, data_dir), reqs.select("specialty", "zip_code").distinct())
     return reqs.join(ranked, ["specialty", "zip_code"]).select("request_id", "rank", "npi", "score", "neighbor_avg_cost")
 
 

@@ -103,12 +103,11 @@ def cost_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     agg = v.groupBy("specialty").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("cost_per_patient", "quality_score").alias("_r"),
-        F.var_pop("cost_per_patient").alias("_vx"),
-        F.var_pop("quality_score").alias("_vy"),
+        F.covar_pop("cost_per_patient", "quality_score").alias("_cov"),
+        (F.stddev_pop("cost_per_patient") * F.stddev_pop("quality_score")).alias("_spread"),
     )
-    defined = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return agg.select("specialty", "n", F.when(defined, F.col("_r")).alias("correlation"))
+    # Null without spread, also where division by zero is an error.
+    return agg.select("specialty", "n", F.try_divide("_cov", "_spread").alias("correlation"))
 
 
 COST_QUALITY_CORRELATION_SQL = with_graph("""

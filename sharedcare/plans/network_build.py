@@ -116,20 +116,20 @@ YEARLY_EDGE_SCHEMA = (
 def write_yearly_edges(spark: SparkSession, data_dir: str, out: str, years: list[int] | None = None) -> None:
     """Build the edge table of each data year and write it under ``out`` partitioned by ``pair_year``.
 
-    With ``years`` only those years are rebuilt; dynamic partition overwrite
-    replaces exactly their partitions and leaves the other years in place.
+    With ``years`` only those years' partitions are replaced, also where a year
+    has no edges any more; without, the whole table is.
     """
     raw = inputs(spark, data_dir)
     pairs = raw.pairs()
     if years is not None:
         pairs = pairs.where(F.col("pair_year").isin(list(years)))
     edges = build.referral_edges_flagged(pairs, raw.utilization(), by=("pair_year",))
-    (
-        edges.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pair_year")
-        .parquet(out)
-    )
+    if years is None:
+        edges.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pair_year").parquet(out)
+        return
+    for year in years:
+        of_year = edges.where(F.col("pair_year") == F.lit(year)).drop("pair_year")
+        of_year.write.mode("overwrite").parquet(f"{out.rstrip('/')}/pair_year={year}")
 
 
 def yearly_edge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory).  When neither is set -- a local test session --
-    a fresh local folder is created and registered; a cluster must configure
-    shared storage instead.
+    a fresh local folder is created and registered; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -36,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if current:
         return current.rsplit("/", 1)[0] if _is_spark_subdir(current) else current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
     local = tempfile.mkdtemp(prefix="sharedcare-ckpt-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (set shared storage on a cluster)", local)
     sc.setCheckpointDir(local)

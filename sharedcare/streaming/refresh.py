@@ -35,7 +35,9 @@ def refresh_run(
     progress = last_progress(spark, state)
     new = pairs
     if progress is not None:
-        new = new.where(F.col("loaded_at") > progress.select(F.max("loaded_at")).scalar())
+        # A run that found no record leaves no time to compare with: nothing is handled yet.
+        handled = progress.select(F.max("loaded_at")).scalar()
+        new = new.where(handled.isNull() | (F.col("loaded_at") > handled))
     if until is not None:
         new = new.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
     of_year = new.where(F.col("pair_year") == F.lit(year))
