@@ -53,7 +53,9 @@ def _is_card(match: Column) -> Column:
 
 
 def _is_ip(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: F.length(F.ltrim(F.lit("0"), part)).between(0, 3) & (F.lpad(F.ltrim(F.lit("0"), part), 3, "0") <= "255"))
+    """Whether every part is at most 255; leading zeros do not count."""
+    value = lambda part: F.ltrim(part, F.lit("0"))
+    return F.forall(F.split(match, r"\."), lambda part: (F.length(value(part)) <= 3) & (F.lpad(value(part), 3, "0") <= "255"))
 
 
 class Kind(NamedTuple):
