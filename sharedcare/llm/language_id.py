@@ -21,6 +21,8 @@ from sharedcare.llm.inputs import corpus_table
 UNDETERMINED = "und"
 #: Longest and shortest character n-grams of unseen words; ``<`` and ``>`` mark a word's ends.
 LONGEST, SHORTEST = 5, 1
+#: Unseen words whose rows a task keeps.
+REMEMBERED = 50_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -30,6 +32,7 @@ class LanguageModel:
 
     def __init__(self, counts: list[tuple[str, str, int]]) -> None:
         self.languages = sorted({lang for lang, _, _ in counts})
+        self.unseen: dict[str, list[int]] = {}
         # Every word and n-gram has a row in one table; n-grams are told apart by their length.
         self.words: dict[str, int] = {}
         self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
@@ -53,7 +56,16 @@ class LanguageModel:
         self.table = np.concatenate([np.log(t / t.sum(axis=0)) for t in counted]).astype(np.float32) if counted else np.zeros((0, 0))
 
     def _back_off(self, word: str) -> list[int]:
-        """Rows of the longest n-grams of an unseen word that are known."""
+        """Rows that score an unseen word; those of recent words are remembered."""
+        seen = self.unseen.get(word)
+        if seen is None:
+            if len(self.unseen) >= REMEMBERED:
+                self.unseen.clear()
+            seen = self.unseen[word] = self._longest_known(word)
+        return seen
+
+    def _longest_known(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of a word that are known."""
         for size in range(LONGEST, SHORTEST - 1, -1):
             known = self.grams[size]
             seen = [known[g] for g in _grams(word, size) if g in known]
