@@ -158,12 +158,19 @@ def _npi_set(df: DataFrame, column: str = "npi") -> DataFrame:
     return df.select(F.col(column).alias("npi")).where(F.col("npi").isNotNull()).distinct()
 
 
-def referral_edges(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """The edge table: pairs with at least one endpoint among the billing NPIs, deduplicated.
+def referral_edges(pairs: DataFrame, utilization: DataFrame, by: tuple[str, ...] = (), endpoints: str = "any") -> DataFrame:
+    """The edge table: pairs with ``any`` or ``both`` endpoints among the billing NPIs, deduplicated.
 
     Waits of 3.1 and 3.9 of one pair merge after truncation; pairs whose
     integer measures differ stay as parallel edges.
     """
+    if endpoints == "both":
+        known = _npi_set(utilization)
+        return edge_rows(pairs, by).join(known.withColumnRenamed("npi", "src"), "src", "left_semi").join(
+            known.withColumnRenamed("npi", "dst"), "dst", "left_semi"
+        ).select(*by, *EDGE_COLUMNS).distinct()
+    if endpoints != "any":
+        raise ValueError(f"endpoints is 'any' or 'both', not {endpoints!r}")
     return referral_edges_flagged(pairs, utilization, by).drop("dangling")
 
 

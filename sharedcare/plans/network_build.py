@@ -38,6 +38,22 @@ WHERE pair_year = {DEFAULT_YEAR}
 """
 
 
+def referral_edges_known_endpoints(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Edge table under the strict rule: both providers of a pair are in the billing data."""
+    raw = inputs(spark, data_dir)
+    return build.referral_edges(raw.pairs(year), raw.utilization(), endpoints="both")
+
+
+REFERRAL_EDGES_KNOWN_ENDPOINTS_SQL = f"""
+SELECT DISTINCT 'REFERRED_TO' AS rel_type, from_npi AS src, to_npi AS dst,
+       {sql_int('patient_count')} AS patient_count, {sql_int('average_day_wait')} AS average_day_wait
+FROM provider_pairs
+WHERE pair_year = {DEFAULT_YEAR}
+  AND from_npi IN (SELECT npi FROM provider_utilization WHERE npi IS NOT NULL)
+  AND to_npi IN (SELECT npi FROM provider_utilization WHERE npi IS NOT NULL)
+"""
+
+
 def closed_vertices(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Closed-graph vertices: one row per NPI with the best score and the two billing totals."""
     return graph_of_year(spark, data_dir, year).vertices
