@@ -121,7 +121,8 @@ def identified(spark: SparkSession, model: LanguageModel, text: Column) -> Colum
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
         )
 
-    return F.arrow_udf(identify, "lang string, score double")(text)
+    # Filters on the result must not make Spark identify every text once more.
+    return F.arrow_udf(identify, "lang string, score double").asNondeterministic()(text)
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:
