@@ -143,13 +143,22 @@ def ego_pagerank(edges: DataFrame, seeds: DataFrame, k: int = 5, iterations: int
     Each seed's neighbourhood is scored as its own graph (out-degrees within
     the subgraph, parallel edges collapsed, self-loops kept), and all seeds
     iterate together keyed by ``seed``.  Columns: ``seed``, ``rank``, ``npi``, ``score``.
+
+    A link is tried in the neighbourhoods of whichever end belongs to fewer,
+    so links of a hub are not repeated for every seed next to the hub.
     """
     from sharedcare.operators.ranking import top_k
 
-    members = neighbourhoods(edges, seeds)
-    links = directed_links(edges)
-    inside = links.join(members.withColumnRenamed("npi", "src"), "src").join(
-        members.withColumnRenamed("npi", "dst"), ["seed", "dst"], "left_semi"
+    members = stored_table(neighbourhoods(edges, seeds), "neighbourhoods")
+    counts = members.groupBy("npi").count()
+    src_is_rarer = F.col("_src") <= F.col("_dst")
+    tried = (
+        directed_links(edges)
+        .join(counts.toDF("src", "_src"), "src")
+        .join(counts.toDF("dst", "_dst"), "dst")
+        .withColumn("npi", F.when(src_is_rarer, F.col("src")).otherwise(F.col("dst")))
+        .withColumn("_other", F.when(src_is_rarer, F.col("dst")).otherwise(F.col("src")))
     )
+    inside = tried.join(members, "npi").join(members.withColumnRenamed("npi", "_other"), ["seed", "_other"], "left_semi")
     scores = rounded(pagerank(members, inside.select("seed", "src", "dst"), by=("seed",), iterations=iterations, damping=damping))
     return top_k(scores, [F.col("score").desc(), F.col("npi").asc()], k, by=("seed",)).select("seed", "rank", "npi", "score")

@@ -83,8 +83,10 @@ def merge_into_pair_table(spark: SparkSession, target: str, incoming: DataFrame)
     new = reduce_versions(pair_versions(incoming))
     stored = _read_or_none(spark, target)
     if stored is not None:
-        years = new.select("pair_year").distinct()
-        touched = stored.join(years, "pair_year", "left_semi").select(*CURRENT_COLUMNS)
+        # A few values, so that only the folders of these years are read.
+        years = [r["pair_year"] for r in incoming.select("pair_year").distinct().collect()]
+        of_load = F.col("pair_year").isin([y for y in years if y is not None])
+        touched = stored.where(of_load | F.col("pair_year").isNull() if None in years else of_load).select(*CURRENT_COLUMNS)
         new = reduce_versions(touched.unionByName(new.select(*CURRENT_COLUMNS)))
     source = new.select(*CURRENT_COLUMNS)
     if stored is not None:

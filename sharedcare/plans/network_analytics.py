@@ -15,6 +15,7 @@ from sharedcare.operators.graph import neighbor_cost, strong_edges, undirected_p
 from sharedcare.operators.ranking import top_k
 from sharedcare.plans.common import graph_of_year, stored_graph
 from sharedcare.plans.sqltext import with_graph
+from sharedcare.session import join_group_values, stored_table
 
 # Percentiles reported by the cost percentile jobs, in hundredths.
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
@@ -44,7 +45,12 @@ FROM vertices GROUP BY specialty""")
 
 def cost_quality_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's cost-versus-quality quadrant relative to its specialty's averages."""
-    v = graph_of_year(spark, data_dir).vertices.where(F.col("specialty").isNotNull())
+    v = stored_table(
+        graph_of_year(spark, data_dir)
+        .vertices.where(F.col("specialty").isNotNull())
+        .select("npi", "specialty", "cost_per_patient", "quality_score"),
+        "specialty-vertices",
+    )
     means = v.groupBy("specialty").agg(
         F.avg("cost_per_patient").alias("avg_cost"), F.avg("quality_score").alias("avg_score")
     )
@@ -55,7 +61,7 @@ def cost_quality_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(high_cost, F.lit("high_cost_")).otherwise(F.lit("low_cost_")),
         F.when(high_quality, F.lit("high_quality")).otherwise(F.lit("low_quality")),
     )
-    return both.join(means, "specialty", "inner").select(
+    return join_group_values(both, means, "specialty").select(
         "npi", "specialty", "cost_per_patient", "quality_score", "avg_cost", "avg_score", quadrant.alias("quadrant")
     )
 
@@ -72,15 +78,18 @@ WHERE v.cost_per_patient IS NOT NULL AND v.quality_score IS NOT NULL""".replace(
 
 def cost_outliers_by_specialty(spark: SparkSession, data_dir: str, z_above: float = 3.0) -> DataFrame:
     """Providers whose cost per patient lies more than ``z_above`` standard deviations above their specialty's mean."""
-    v = graph_of_year(spark, data_dir).vertices.where(
-        F.col("specialty").isNotNull() & F.col("cost_per_patient").isNotNull()
+    v = stored_table(
+        graph_of_year(spark, data_dir)
+        .vertices.where(F.col("specialty").isNotNull() & F.col("cost_per_patient").isNotNull())
+        .select("npi", "specialty", "cost_per_patient"),
+        "specialty-costs",
     )
     stats = v.groupBy("specialty").agg(
         F.avg("cost_per_patient").alias("mean"), F.stddev_pop("cost_per_patient").alias("std")
     )
     z = (F.col("cost_per_patient") - F.col("mean")) / F.col("std")
     return (
-        v.join(stats, "specialty", "inner")
+        join_group_values(v, stats, "specialty")
         .where(F.col("std") > 0)
         .select("npi", "specialty", "cost_per_patient", "mean", "std", z.alias("z"))
         .where(F.col("z") > F.lit(z_above))

@@ -9,7 +9,7 @@ from sharedcare.functions import trim_ws
 from sharedcare.operators.pairs import current_pairs, merge_into_pair_table, read_pair_table
 from sharedcare.plans.common import graph_of_year, inputs
 from sharedcare.plans.sqltext import graph_ctes, sql_int, sql_trim
-from sharedcare.session import scratch_folder
+from sharedcare.session import join_group_values, scratch_folder
 
 LAG_DAYS = 90
 
@@ -157,20 +157,22 @@ FROM k LEFT JOIN o ON k.npi = o.npi AND k.pair_year = o.pair_year LEFT JOIN i ON
 def hub_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the receiver with the most distinct senders and its share of all pairs.
 
-    Two grouped aggregates and a join on the (few) years; no window has to
-    sort a whole year.
+    Receivers are counted first and then reduced to one row per year, so
+    neither a join nor a window moves a whole year to one task.
     """
     cur = current_pairs(inputs(spark, data_dir).pairs())
     per_receiver = cur.groupBy("pair_year", "to_npi").agg(F.count(F.lit(1)).alias("senders"))
-    per_year = cur.groupBy("pair_year").agg(F.count(F.lit(1)).alias("pairs"))
-    top_count = per_receiver.groupBy("pair_year").agg(F.max("senders").alias("senders"))
-    top = (
-        per_receiver.join(top_count, ["pair_year", "senders"], "left_semi")
-        .groupBy("pair_year", "senders")
-        .agg(F.min("to_npi").alias("top_receiver"))
-    )
-    return per_year.join(top, "pair_year").select(
-        "pair_year", "pairs", "top_receiver", "senders", (F.col("senders") / F.col("pairs")).alias("share")
+    top = F.min(F.struct((-F.col("senders")).alias("less"), "to_npi", "senders")).alias("_top")
+    return (
+        per_receiver.groupBy("pair_year")
+        .agg(F.sum("senders").alias("pairs"), top)
+        .select(
+            "pair_year",
+            "pairs",
+            F.col("_top.to_npi").alias("top_receiver"),
+            "_top.senders",
+            (F.col("_top.senders") / F.col("pairs")).alias("share"),
+        )
     )
 
 
@@ -210,7 +212,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, lag_days: int = LAG_
     micros = F.unix_micros("loaded_at") - F.unix_micros("first_load")
     late = micros > F.lit(lag_days * 86_400_000_000)
     return (
-        p.join(first, "pair_year")
+        join_group_values(p, first, "pair_year")
         .groupBy("pair_year", "first_load")
         .agg(
             F.count(F.lit(1)).alias("records"),

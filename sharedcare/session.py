@@ -81,6 +81,19 @@ def stored_table(df, purpose: str, bucket_by: list[str] | tuple[str, ...] = (),
     return spark.table(name)
 
 
+def join_group_values(df, values, key: str, most: int = 100_000):
+    """Join ``df`` with ``values``, which holds one row per group ``key``, without moving ``df`` by group.
+
+    Groups such as data years or specialties are few but large, so ``values``
+    is stored and, up to ``most`` rows, broadcast.  A longer table has small
+    groups and is joined as usual.  Rows without a match are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    stored = stored_table(values, "group-values")
+    return df.join(F.broadcast(stored) if stored.count() <= most else stored, key)
+
+
 def split_hot_keys(df, key: list[str] | tuple[str, ...], purpose: str, buckets: int | None = None):
     """Store ``df`` for repeated joins on ``key``, splitting off keys that hold too many rows.
 

@@ -73,3 +73,21 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(df)
     assert "loaded_at" not in plan
     assert "PushedFilters: [IsNotNull(pair_year), EqualTo(pair_year,2017)" in plan
+
+
+@pytest.mark.parametrize(
+    "job,group",
+    [
+        (pair_history.late_arrival_report, "pair_year"),
+        (network_analytics.cost_quality_quadrants, "specialty"),
+        (network_analytics.cost_outliers_by_specialty, "specialty"),
+    ],
+)
+def test_large_tables_are_not_shuffled_by_few_groups(spark, data_root, job, group):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan, f"a join moves rows by {group}"
