@@ -3,8 +3,8 @@
 Each shingle of a text sends points on a time line, the denser the more it
 weighs, to random registers; a register keeps the shingle of its earliest
 point.  Two texts agree in a register with the probability Jaccard similarity
-of their weighted shingles.  Texts that agree in a whole band of registers are
-compared exactly, and linked texts form groups.
+of their weighted shingles; here all shingles weigh the same.  Texts that agree
+in a whole band of registers are compared exactly, and linked texts form groups.
 """
 
 from __future__ import annotations
@@ -55,28 +55,27 @@ def prob_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, o
     return out.reshape(owners, registers)
 
 
-def _shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different shingles of several texts: hash, text, and how often it occurs; ordered by text, then hash."""
+def _shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different shingles of several texts: hash and text; ordered by text, then hash."""
     hashes, first = runs_of_words(words_of(data, bounds), size)
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(new)
-    return hashes[at], owner[at], np.diff(np.append(at, len(hashes)))
+    return hashes[new], owner[new]
 
 
 def band_keys(texts: pa.Array, size: int) -> pa.Array:
     """For each text one key per band, none for a text without words.
 
-    A shingle's weight grows with the logarithm of its count, so that the
-    signature stays close to the similarity of the plain sets.
+    Every different shingle weighs the same, however often it occurs, so that
+    texts agree in a register with the similarity of the plain sets.
     """
     out = []
     for first, last, data, bounds in pieces(texts):
-        hashes, owner, counts = _shingles(data, bounds, size)
-        signature = prob_minhash(hashes, 1 + np.log(counts), owner, last - first, BANDS * ROWS)
+        hashes, owner = _shingles(data, bounds, size)
+        signature = prob_minhash(hashes, np.ones(len(hashes)), owner, last - first, BANDS * ROWS)
         keys = np.zeros((last - first, BANDS), dtype=np.uint64)
         for row in range(ROWS):
             keys = mix(keys * np.uint64(31) + signature[:, row::ROWS])
@@ -90,7 +89,7 @@ def shingle_sets(texts: pa.Array, size: int) -> pa.Array:
     """For each text its different shingles as ascending 32-bit hashes, packed."""
     out = []
     for first, last, data, bounds in pieces(texts):
-        hashes, owner, _ = _shingles(data, bounds, size)
+        hashes, owner = _shingles(data, bounds, size)
         small = (hashes >> np.uint64(32)).astype(np.uint32)
         cut = np.searchsorted(owner, np.arange(last - first + 1))
         out += [np.unique(small[a:b]).tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]

@@ -72,6 +72,15 @@ def test_crowded_buckets_are_compared_block_by_block(spark, monkeypatch):
     assert {r["group"] for r in got.collect()} == {0}
 
 
+def test_a_footer_repeated_in_one_copy_only_hides_no_link(spark):
+    rows = []
+    for i in range(0, 60, 2):
+        body, footer = prose(200), prose(40)
+        rows += [(i, " ".join([body, *[footer] * 100])), (i + 1, f"{body} {footer} {prose(40)}")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group"] for r in got.collect()} == {i: i - i % 2 for i in range(60)}
+
+
 @pytest.mark.parametrize("crowded", [50_000, 0])
 def test_repeated_strings_match_every_window(spark, docs, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeated_strings, "CROWDED", crowded)
