@@ -183,11 +183,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     meeting = placed.join(shared, "bucket").groupBy("text_id", "key").agg(F.collect_list(F.struct("bucket", blocks.alias("blocks"))).alias("buckets"))
     meeting = stored_table(meeting, "meeting-texts")
 
-    # The one row that stands for each meeting text brings its shingles.
+    # One row stands for each meeting text and brings its shingles, also where rows are equal in key and text.
     source = docs.select(F.col(key).alias("_key"), text_id.alias("_text_id"), F.col(text).alias("_text"))
-    members = source.join(meeting, (F.col("_text_id") == F.col("text_id")) & F.col("_key").eqNullSafe(F.col("key"))).select(
-        "text_id", "buckets", shingled(F.col("_text")).alias("shingles")
-    )
+    members = source.join(meeting, (F.col("_text_id") == F.col("text_id")) & F.col("_key").eqNullSafe(F.col("key")))
+    members = members.select("text_id", "buckets", "_text").dropDuplicates(["text_id"]).select("text_id", "buckets", shingled(F.col("_text")).alias("shingles"))
     members = members.select("text_id", "shingles", F.explode("buckets").alias("b")).select("text_id", "shingles", "b.*")
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

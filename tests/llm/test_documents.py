@@ -81,6 +81,21 @@ def test_a_footer_repeated_in_one_copy_only_hides_no_link(spark):
     assert {r["doc_id"]: r["group"] for r in got.collect()} == {i: i - i % 2 for i in range(60)}
 
 
+@pytest.mark.parametrize("key", [1, None])
+def test_repeated_rows_are_compared_once(spark, monkeypatch, key):
+    compare = near_duplicates.spanning_links
+
+    def compare_different(sets, side, threshold):
+        assert len({s.tobytes() for s in sets}) == len(sets)
+        return compare(sets, side, threshold)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", compare_different)
+    base = prose(200)
+    rows = [*[(key, base)] * 50, (2, f"{base} more")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r["group"] for r in got.collect()] == [key or 2] * 51
+
+
 @pytest.mark.parametrize("crowded", [50_000, 0])
 def test_repeated_strings_match_every_window(spark, docs, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeated_strings, "CROWDED", crowded)
