@@ -9,6 +9,10 @@ other in runs, and one hash of a run's text stands for all of them.
 Suffix buckets are keyed by the sample.  In each bucket, runs with equal text
 are ties that their hashes resolve at once.  Only where runs of a bucket differ are
 their windows sorted one by one, which needs the text of those runs alone.
+
+Ties within a batch of documents are resolved before anything is sent to a
+bucket, so a passage that stands everywhere puts one record per batch there.
+Runs around a very common sample are dealt out by their own text.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ SAMPLE_BYTES = 28
 BUCKET_BYTES, PART_BYTES = 8 << 20, 6 << 20
 #: A bucket key with more different runs than this has its windows dealt out one by one.
 CROWDED = 50_000
+#: Share of the documents in which very common samples are looked for.
+SURVEYED = 0.01
 
 _PLACE = [("doc", "i8"), ("tag", "u2"), ("start", "i4")]
 #: A run of windows; documents with the same key are told apart by a tag made from their text.
@@ -67,6 +73,40 @@ def _later(rows: np.ndarray, keys: list[np.ndarray]) -> tuple[np.ndarray, np.nda
     return later, leads
 
 
+def _ranges(found: np.ndarray) -> np.ndarray:
+    """Runs in the order of their places, where those that follow each other without a gap are one."""
+    new = np.ones(len(found), dtype=bool)
+    new[1:] = (found["doc"][1:] != found["doc"][:-1]) | (found["tag"][1:] != found["tag"][:-1]) | (found["start"][1:] != found["start"][:-1] + found["size"][:-1])
+    at = np.flatnonzero(new)
+    out = found[at]
+    if len(at):
+        out["size"] = np.add.reduceat(found["size"], at)
+    return out
+
+
+def _found(rows: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(rows), dtype=_FOUND)
+    for c in ("doc", "tag", "start", "size", "sample"):
+        found[c] = rows[c]
+    return found
+
+
+def common_samples(source: DataFrame, length: int) -> np.ndarray:
+    """Samples that seem to have more than ``CROWDED`` runs, from a share of the documents.
+
+    The result only decides how runs are dealt out, not which strings repeat.
+    """
+
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds, _, _ in _documents(batch):
+                seen, n = np.unique(window_runs(data, bounds, length)[3].astype(np.uint64) >> np.uint64(32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(n.astype(np.int64))], ["sample", "n"])
+
+    counted = source.select("doc", "tag", "text").sample(SURVEYED, 1).mapInArrow(samples, "sample long, n long").groupBy("sample").agg(F.sum("n").alias("n"))
+    return np.array([r["sample"] for r in counted.where(F.col("n") > CROWDED * SURVEYED).collect()], dtype=np.uint32)
+
+
 def window_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same sample: text, start in it, size, hash of the sample, hash of the run's text."""
     if len(data) < length:
@@ -117,6 +157,9 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, parts = math.ceil((total + 1) / BUCKET_BYTES), math.ceil((total + 1) / PART_BYTES) | 1
 
+    common = common_samples(source, length)
+
+    # Decided runs go to the part of their document; negative buckets stand for parts.
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = []
@@ -127,16 +170,23 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                 rows["sample"], rows["content"] = sample >> np.uint64(32), content
                 made.append(rows)
             if made and len(rows := np.concatenate(made)):
-                yield _pack(rows, rows["sample"] % buckets)
+                later, leads = _later(rows, [rows["content"], rows["sample"]])
+                if later.any():
+                    gone = _ranges(_found(rows[later]))
+                    yield _pack(gone, -1 - gone["doc"] % parts)
+                rows = rows[leads]
+                yield _pack(rows, np.where(np.isin(rows["sample"], common), rows["content"] % np.uint64(buckets), rows["sample"] % buckets).astype(np.int64))
 
     def decide(table: pa.Table) -> pa.Table:
+        if (bucket := table.column("bucket")[0].as_py()) < 0:
+            return pa.table({"bucket": pa.array([-1 - bucket] * len(table), pa.int32()), "packed": table.column("packed")})
         rows = _unpack(table.column("packed"), _RUN)
         later, leads = _later(rows, [rows["content"], rows["sample"]])
         samples, at = np.unique(rows["sample"], return_inverse=True)
-        different = np.bincount(at[leads], minlength=len(samples))[at]
-        found = np.zeros(len(rows), dtype=_FOUND)
-        for c in ("doc", "tag", "start", "size", "sample"):
-            found[c] = rows[c]
+        different = np.bincount(at[leads], minlength=len(samples))
+        different[np.isin(samples, common)] = CROWDED + 2
+        different = different[at]
+        found = _found(rows)
         found["open"] = np.where(later, 0, np.where(different > CROWDED, 2, 1))
         found = found[later | (leads & (different > 1))]
         return pa.Table.from_batches([_pack(found, found["doc"] % parts)])
@@ -144,7 +194,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     def open_texts(of: pa.Table, results: pa.Table) -> pa.Table:
         found = _unpack(results.column("packed"), _FOUND)
         found = np.sort(found[found["open"] > 0], order=["doc", "tag"])
-        out = []
+        out, earliest = [], {}
         for _, _, data, bounds, doc, tag in _documents(of):
             for i in range(len(doc)):
                 same = found[np.searchsorted(found["doc"], doc[i]) : np.searchsorted(found["doc"], doc[i], side="right")]
@@ -155,10 +205,22 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                         continue
                     sums = byte_sums(data[begin : begin + run["size"] + length - 1])
                     for k, h in enumerate(string_hashes(sums, np.arange(run["size"]), length).tolist()):
-                        out.append((h % buckets, int(doc[i]), int(tag[i]), int(run["start"]) + k, data[begin + k : begin + k + length].tobytes()))
+                        place = (int(doc[i]), int(tag[i]), int(run["start"]) + k)
+                        window = data[begin + k : begin + k + length].tobytes()
+                        held = earliest.setdefault(h, (place, window))
+                        if place < held[0]:
+                            earliest[h] = (place, window)
+                        if place != held[0]:
+                            out.append((-1 - int(doc[i]) % parts, *max(place, held[0]), b""))
+        out += [(h % buckets, *place, window) for h, (place, window) in earliest.items()]
         return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*out, strict=True) if out else [()] * 5, snippet.types, strict=True)], schema=snippet)
 
     def sort_windows(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() < 0:
+            found = np.zeros(len(table), dtype=_FOUND)
+            found["doc"], found["tag"], found["start"], found["size"] = *(table.column(c).to_numpy() for c in ("doc", "tag", "start")), 1
+            found = _ranges(found[np.lexsort([found["start"], found["tag"], found["doc"]])])
+            return pa.Table.from_batches([_pack(found, found["doc"] % parts)])
         texts = table.column("text").to_pylist()
         data, sizes = np.frombuffer(b"".join(texts), dtype=np.uint8), np.array([len(t) for t in texts])
         windows = sizes - length + 1

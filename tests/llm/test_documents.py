@@ -113,6 +113,28 @@ def test_repeated_strings_match_every_window(spark, docs, texts, monkeypatch, cr
     assert all(bytes(r["kept"]) == want[-1 if r["doc_id"] is None else r["doc_id"]] for r in got)
 
 
+def test_a_string_that_stands_everywhere_fills_no_bucket(spark, monkeypatch):
+    unpack = repeated_strings._unpack
+
+    def unpack_few(column, dtype):
+        rows = unpack(column, dtype)
+        assert "content" not in dtype.names or len(rows) < 50
+        return rows
+
+    monkeypatch.setattr(repeated_strings, "_unpack", unpack_few)
+    passage = prose(60)
+    docs = spark.createDataFrame([(i, passage) for i in range(300)] + [(300, "a" * 5000)], "doc_id long, text string").coalesce(1)
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_strings.remove_repeated_strings(docs).collect()}
+    assert kept == {0: passage, **dict.fromkeys(range(1, 300), ""), 300: "a"}
+
+
+def test_runs_around_common_samples_are_dealt_out_by_text(spark, docs, monkeypatch):
+    want = sorted(map(str, repeated_strings.remove_repeated_strings(docs).collect()))
+    monkeypatch.setattr(repeated_strings, "SURVEYED", 1.0)
+    monkeypatch.setattr(repeated_strings, "CROWDED", 1)
+    assert sorted(map(str, repeated_strings.remove_repeated_strings(docs).collect())) == want
+
+
 @pytest.mark.parametrize("block", [100_000, 20])
 def test_contamination_matches_every_window(spark, docs, texts, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
