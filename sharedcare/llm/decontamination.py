@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.llm.inputs import corpus_table
 from sharedcare.llm.words import pieces, words_of
-from sharedcare.session import scratch_folder
+from sharedcare.session import scratch_folder, stored_table
 
 #: Bytes of text in a segment (a longer document has a segment of its own).
 SEGMENT_BYTES = 1 << 21
@@ -147,7 +148,8 @@ def find_passages(
     they come from, and ``near`` the ranges of passages with a word up to
     ``slop`` places off.  Null and empty texts have no words; repeated documents
     and items count each.  Items are sent to the tasks in blocks of bounded size,
-    and each block searches the stored index once.
+    and each block searches the stored index once.  With several blocks, what one
+    finds is stored and the block released before the next is sent.
     """
     spark = index.sparkSession
     key_type = index.schema["keys"].dataType.elementType.simpleString()
@@ -156,9 +158,7 @@ def find_passages(
     schema = f"segment long, place int, key {key_type}, n_words long, phrases {ranges}, items array<{item_type}>, near {ranges}"
     arrow_range = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def search(block: list[Passages]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
-
+    def search(shared: Broadcast[list[Passages]]) -> DataFrame:
         def lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(len(batch)):
@@ -183,12 +183,19 @@ def find_passages(
         return index.select("keys", "bounds", "terms", "first", "positions", "segment").mapInArrow(lookup, schema)
 
     items_arrow = pa.int64() if item_type == "bigint" else pa.int32() if item_type == "int" else pa.string()
-    blocks = [search(block) for block in passage_blocks(items, window, item_key, item_text)] or [search([])]
-    if len(blocks) == 1:
-        return blocks[0].drop("segment", "place")
-    found = blocks[0]
-    for more in blocks[1:]:
-        found = found.unionByName(more)
+    blocks = passage_blocks(items, window, item_key, item_text)
+    block, following = next(blocks, []), next(blocks, None)
+    if following is None:
+        return search(spark.sparkContext.broadcast(block)).drop("segment", "place")
+    found = None
+    while block is not None:
+        shared = spark.sparkContext.broadcast(block)
+        # The first block brings every document, the others those where they find something.
+        hits = search(shared) if found is None else search(shared).where("size(phrases) + size(near) > 0")
+        hits = stored_table(hits, "passages-found")
+        shared.destroy()
+        found = hits if found is None else found.unionByName(hits)
+        block, following = following, next(blocks, None)
     together = lambda c: F.flatten(F.collect_list(c))
     return found.groupBy("segment", "place").agg(
         F.first("key").alias("key"), F.first("n_words").alias("n_words"), together("phrases").alias("phrases"),

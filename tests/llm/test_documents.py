@@ -153,6 +153,23 @@ def test_contamination_matches_every_window(spark, docs, texts, monkeypatch, blo
     assert sorted(map(tuple, got.select("doc_id", "n_words", "n_hit", "items").collect()), key=str) == sorted(want, key=str)
 
 
+def test_one_block_of_passages_is_held_at_a_time(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    send, held = spark.sparkContext.broadcast, []
+
+    def send_one(value):
+        assert not held
+        shared = send(value)
+        destroy = shared.destroy
+        shared.destroy = lambda: (held.clear(), destroy())
+        held.append(shared)
+        return shared
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", send_one)
+    items = spark.createDataFrame([(i, prose(40)) for i in range(3)], "item_id long, text string")
+    assert decontamination.contamination(docs, items).count() == docs.count()
+
+
 def test_a_word_out_of_place_is_near_not_exact(spark):
     passage = prose(13).split()
     moved = [*passage[:6], passage[7], passage[6], *passage[8:]]
