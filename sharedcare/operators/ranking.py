@@ -35,7 +35,7 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
 
 
 def rank_within_groups(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], rank: str = "rank", purpose: str = "ranking"
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], rank: str = "rank", purpose: str = "ranking", rank_type: str = "int"
 ) -> DataFrame:
     """Number every row within its ``by`` group by ``order``, from 1, without sorting a group in one task.
 
@@ -46,7 +46,7 @@ def rank_within_groups(
     same slices.  Each row's rank is the number of rows of its group in
     earlier slices plus its position within its own slice; both are computed
     over bounded pieces (one slice, or one count per slice).  Null groups rank
-    among themselves.
+    among themselves.  A group of over two billion rows needs ``rank_type`` ``long``.
     """
     from sharedcare.session import stored_table
 
@@ -65,6 +65,6 @@ def rank_within_groups(
     return (
         sliced.withColumn("_pos", position)
         .join(offsets.withColumnRenamed("_slice", "_o_slice"), cond)
-        .withColumn(rank, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .withColumn(rank, (F.col("_offset") + F.col("_pos")).cast(rank_type))
         .drop("_slice", "_o_slice", "_pos", "_offset", *[f"_g_{c}" for c in by])
     )
