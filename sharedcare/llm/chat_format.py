@@ -12,41 +12,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharedcare.llm.inputs import corpus_table
+from sharedcare.session import stored_table
 
-#: A conversation is rendered in parts of at most this many turn numbers.
-TURNS_PER_PART = 1000
+#: Turn numbers that one task hashes in a row, however long a conversation is.
+TURNS_PER_TASK = 1000
 
 
-def _one_row_per_turn(turns: DataFrame) -> DataFrame:
-    said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        turns.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
-        .groupBy("conv_id", "turn")
-        .agg(F.min(said).alias("said"))
-        .select("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("part"), "turn", "said.role", "said.text")
-    )
+def logged_turns(turns: DataFrame) -> DataFrame:
+    """Every different row of a conversation once, stored; nulls are replaced by what they read as."""
+    known = turns.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
+    return stored_table(known.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    ).distinct(), "logged-turns")
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id`` of the conversations that are not the beginning of a longer one.
+    """``conv_id`` of the conversations that are not the beginning of a longer one, for rows of ``logged_turns``.
 
     Of conversations with the same turns, the one with the smallest ``conv_id``
     stays.  Turns count as equal if number, role and text are.
     """
     hashes = ["h1", "h2"]  # 128 bits, so that different beginnings do not meet by chance
-    rows = _one_row_per_turn(turns).select(
-        "conv_id", "part", "turn", F.xxhash64("turn", "role", "text").alias("h1"), F.xxhash64("text", "role", "turn").alias("h2")
+    rows = turns.select(
+        "conv_id", F.floor(F.col("turn") / TURNS_PER_TASK).alias("part"), "turn",
+        F.xxhash64("turn", "role", "text").alias("h1"), F.xxhash64("text", "role", "turn").alias("h2"),
+        F.struct("turn", "role", F.xxhash64("text")).alias("at"),
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
-    rolling = rows.select("conv_id", "part", "turn", *(F.bit_xor(h).over(so_far).alias(h) for h in hashes))
+    so_far = Window.partitionBy("conv_id", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolling = rows.select("conv_id", "part", "at", *(F.bit_xor(h).over(so_far).alias(h) for h in hashes))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("conv_id", "part").agg(F.max("turn").alias("last"), *(F.bit_xor(h).alias(h) for h in hashes))
+    parts = rows.groupBy("conv_id", "part").agg(F.max("at").alias("last"), *(F.bit_xor(h).alias(h) for h in hashes))
     before = parts.select(
         "conv_id", "part", F.max("last").over(Window.partitionBy("conv_id")).alias("last"),
         *(F.coalesce(F.bit_xor(h).over(earlier), F.lit(0)).alias(f"{h}_before") for h in hashes),
     )
     prefixes = rolling.join(before, ["conv_id", "part"]).select(
-        "conv_id", (F.col("turn") == F.col("last")).alias("whole"), *(F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in hashes)
+        "conv_id", (F.col("at") == F.col("last")).alias("whole"), *(F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in hashes)
     )
     # One row per beginning, however many conversations share it.
     beginnings = prefixes.groupBy(*hashes).agg(
@@ -62,20 +63,23 @@ def rendered_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), plain(role), F.lit("\n"), plain(text), F.lit("<|im_end|>\n"))
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
     """Training texts of the maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored.  Rows without a conversation or turn number belong to no
-    conversation and are left out.  Where a turn was logged more than once, the
-    smallest (role, text) counts.  A null role reads ``unknown``, a null text is
-    empty.  A conversation with turn numbers of 1000 and over continues in
-    further parts, so that no row grows without bound.
+    conversation and are left out.  A turn that was logged again in the same
+    words counts once.  Different rows with the same turn number, such as two
+    answers to one question, all stay, ordered by role and a hash of the text.
+    A null role reads ``unknown``, a null text is empty.  A conversation is one row (part 0), or with
+    ``turns_per_part`` one row for so many turn numbers.
     """
-    kept = _one_row_per_turn(turns).join(maximal_conversations(turns), "conv_id", "left_semi")
-    lines = F.array_sort(F.collect_list(F.struct("turn", rendered_turn(F.col("role"), F.col("text")).alias("line"))))
+    logged = logged_turns(turns)
+    part = F.lit(0).cast("long") if turns_per_part is None else F.floor(F.col("turn") / turns_per_part)
+    kept = logged.join(maximal_conversations(logged), "conv_id", "left_semi").withColumn("part", part)
+    line = F.struct("turn", "role", F.xxhash64("text").alias("hash"), rendered_turn(F.col("role"), F.col("text")).alias("line"))
     return kept.groupBy("conv_id", "part").agg(
-        F.count("turn").alias("n_turns"), F.array_join(F.transform(lines, lambda t: t["line"]), "").alias("text")
+        F.count("turn").alias("n_turns"), F.array_join(F.transform(F.array_sort(F.collect_list(line)), lambda t: t["line"]), "").alias("text")
     )
 
 

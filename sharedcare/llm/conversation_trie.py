@@ -165,7 +165,6 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     is empty.  Rows without ``conv_id`` are left out.  Without any conversation
     there is no node.
     """
-    spark = turns.sparkSession
     steps = stored_table(prefixes(turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")), "conversation-prefixes")
     ends = steps.where("last").select("a", "b", "conv_id")
     if conversations is not None:
@@ -212,8 +211,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
         if depth:
             level = crowded.where(F.col("depth") == depth).join(alive.groupBy("a", "b").agg(*sums), ["a", "b"], "left")
         else:
-            top = [(root["conv_id"], 0, None, root["n_convs"], 0, root["ends"])] if root["n_convs"] else []
-            level = spark.createDataFrame(top, "conv_id long, depth int, parent_conv_id long, n_convs long, words long, ends_sha256 string").join(alive.agg(*sums))
+            known = {"conv_id": root["conv_id"], "depth": 0, "parent_conv_id": None, "n_convs": root["n_convs"], "words": 0, "ends_sha256": root["ends"]}
+            kinds = {"depth": "int", "ends_sha256": "string"}
+            level = alive.agg(*sums).select("*", *(F.lit(v).cast(kinds.get(c, "long")).alias(c) for c, v in known.items())).where("n_convs > 0")
         level = level.withColumns({
             "n_children": F.coalesce("n_children", F.lit(0)), "n_leaves": F.greatest("n_leaves", F.lit(1)),
             "saved_tokens": F.coalesce("below", F.lit(0)) + (F.col("n_convs") - 1) * F.col("words"),

@@ -79,10 +79,10 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
 def without_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, chosen as in ``exact_duplicates``; all columns stay."""
     kept = exact_duplicates(docs, key, text).where("kept").select(F.col(key).alias("key"), F.col("text_sha256").alias("digest"))
-    kept = kept.select(F.struct("key", "digest").alias("of"))
-    name = unused_name(docs, "text_row")
+    name, of = unused_name(docs, "this_text"), unused_name(docs, "kept_text")
+    kept = kept.select(F.struct("key", "digest").alias(of))
     marked = docs.withColumn(name, F.struct(F.col(key).alias("key"), digest_of(F.col(text)).alias("digest")))
-    return marked.join(kept, F.col(name) == F.col("of"), "left_semi").dropDuplicates([name]).drop(name)
+    return marked.join(kept, F.col(name) == F.col(of), "left_semi").dropDuplicates([name]).drop(name)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.llm.inputs import corpus_table
+from sharedcare.session import join_group_values
 
 #: What a text without letters, or any text where nothing was learned, is called.
 UNDETERMINED = "und"
@@ -27,6 +28,13 @@ REMEMBERED = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    found = _WORD.findall(text.lower())
+    # The pattern takes signs such as a superscript two for letters.
+    return found if all(map(str.isalpha, found)) else "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams per language, learned from counts of (lang, word)."""
 
@@ -74,8 +82,11 @@ class LanguageModel:
         return []
 
     def identify(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among the learned ones."""
-        words = Counter(_WORD.findall(text.lower())) if text else None
+        """The likeliest language and its probability among the learned ones.
+
+        Where no part of the text is known, all are equally likely and the first is named.
+        """
+        words = Counter(_words(text)) if text else None
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         rows: list[int] = []
@@ -83,6 +94,8 @@ class LanguageModel:
         for word, n in words.items():
             row = self.words.get(word)
             seen = [row] if row is not None else self._back_off(word)
+            if not seen:  # a script that training has not seen tells nothing
+                continue
             rows += seen
             weights += [n / len(seen)] * len(seen)
         scores = np.array(weights) @ self.table[rows] if rows else np.zeros(len(self.languages))
@@ -96,23 +109,26 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 20_000, max_words: int = 60_000) -> LanguageModel:
-    """Fit on about ``max_docs`` documents, chosen by a hash of their text, and their most frequent words.
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2_000) -> LanguageModel:
+    """Fit on every word of about ``docs_per_language`` documents of each language, or all if there are fewer.
 
-    Rows with a null text or language teach nothing.  The driver gets at most
-    ``max_words`` counts.  The choice depends on the texts alone, so it is the
-    same in every run.
+    Rows with a null text or language teach nothing, and other columns are
+    ignored.  The documents are chosen by a hash of their text, so that the
+    choice is the same in every run; equal texts are chosen together.  Without
+    any row the model knows no language.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = min(1.0, max_docs / max(known.select(lang).count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    words = chosen.select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(max_words)
-    return LanguageModel([tuple(r) for r in counts.collect()])
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    share = (F.lit(1_000_000.0) * docs_per_language / F.count("*")).alias("share")
+    chosen = join_group_values(known, known.groupBy("lang").agg(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    return LanguageModel([tuple(r) for r in words.groupBy("lang", "word").count().orderBy("lang", "word").collect()])
 
 
 def identified(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) of every whole text; ``und`` and 0 if it has no letter."""
+    """Struct of ``lang`` and ``score`` (0 to 1) of every whole text; ``und`` and 0 if it is null or has no letter.
+
+    A row's result depends on its text alone, so repeated rows get the same; of equally likely languages the first by name is given.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharedcare.llm.inputs import corpus_table
+from sharedcare.llm.inputs import corpus_table, unused_name
 from sharedcare.llm.words import mix, pieces, runs_of_words, words_of
 from sharedcare.session import stored_table
 
@@ -221,12 +221,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of every near-duplicate group; rows without a text all stay."""
-    stays = near_duplicate_groups(docs, key, text).where("stays and text_id is not null").select(F.col(key).alias("_key"), "text_id").distinct()
-    marked = docs.withColumn("_text_id", text_id_of(F.col(text)))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_id") == F.col("text_id"))
-    kept = marked.where(F.col(text).isNotNull()).join(stays, same, "left_semi").dropDuplicates([key, "_text_id"])
-    return kept.unionByName(marked.where(F.col(text).isNull())).drop("_text_id")
+    """``docs`` with one row of every near-duplicate group, that with the smallest key; all columns stay.
+
+    Rows without a text all stay.  Of rows that are equal in key and text one
+    stays, and a row without a key only if its whole group has none.  Texts of
+    any length are compared as a whole; an empty table stays empty.
+    """
+    name, of = unused_name(docs, "this_text"), unused_name(docs, "kept_text")
+    stays = near_duplicate_groups(docs, key, text).where("stays and text_id is not null")
+    stays = stays.select(F.struct(F.col(key).alias("key"), "text_id").alias(of)).distinct()
+    marked = docs.withColumn(name, F.struct(F.col(key).alias("key"), text_id_of(F.col(text)).alias("text_id")))
+    kept = marked.where(F.col(text).isNotNull()).join(stays, F.col(name) == F.col(of), "left_semi").dropDuplicates([name])
+    return kept.unionByName(marked.where(F.col(text).isNull())).drop(name)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:

@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharedcare.llm.inputs import corpus_table
+from sharedcare.llm.inputs import corpus_table, unused_name
 
 #: Characters before and after a match in which context words count.
 CONTEXT_CHARS = 40
 #: What a context word adds to a span's score, and the least score of a reported span.
 CONTEXT_BONUS, LEAST_SCORE = 0.3, 0.5
 
-SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
 def _digits(match: Column) -> Column:
@@ -100,24 +100,55 @@ KINDS = [
 ]
 
 
-def _located(text: Column, matches: Column, kind: Kind) -> Column:
-    """The confirmed matches of one kind as spans in code points."""
-    gaps = F.transform(F.split(text, kind.pattern, -1), lambda g: F.length(g))
-    lengths = F.transform(matches, lambda m: F.length(m))
-    total = lambda x: F.aggregate(x, F.lit(0), lambda a, n: a + n)
+def gathered(items: Column, state: dict[str, Column], step, kind: str) -> Column:
+    """Go through an array with a ``state``; a struct of the last state and of ``out``, the values gathered on the way.
 
-    def span(match: Column, i: Column) -> Column:
-        start = total(F.slice(gaps, 1, i + 1)) + total(F.slice(lengths, 1, i))
-        before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.concat_ws(
-            " ", F.substring(text, before + 1, start - before), F.substring(text, start + F.length(match) + 1, F.lit(CONTEXT_CHARS))
-        ))
-        score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
-        found = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), score.alias("score"))
-        return F.when(kind.confirm(match), found)
+    ``step(state, item)`` gives the next state, whether there is a value, and the
+    value, of type ``kind``.  Adding to an array copies it, so values are
+    gathered in small arrays that are joined at the end.
+    """
+    at_once = 128
+    nothing = F.array().cast(f"array<{kind}>").alias("out")
+    same = lambda s: [s[name].alias(name) for name in state]
+
+    def one(s: Column, item: Column) -> Column:
+        after, found, value = step(s, item)
+        return F.struct(*(after[n].alias(n) for n in state), F.when(found, F.array_append(s["out"], value)).otherwise(s["out"]).alias("out"))
+
+    def several(s: Column, some: Column) -> Column:
+        done = F.aggregate(some, F.struct(*same(s), nothing), one)
+        return F.transform(F.array(done), lambda d: F.struct(*same(d), F.array_append(s["out"], d["out"]).alias("out")))[0]
+
+    # An expression named in a lambda is computed for every element, a variable is not.
+    cut = lambda all_items: F.transform(F.sequence(F.lit(1), F.size(all_items), F.lit(at_once)), lambda i: F.slice(all_items, i, at_once))
+    begin = F.struct(*(v.alias(n) for n, v in state.items()), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.aggregate(F.transform(F.array(items), cut)[0], begin, several, lambda s: F.struct(*same(s), F.flatten(s["out"]).alias("out")))
+
+
+def _located(pieces: Column, matches: Column, kind: Kind) -> Column:
+    """The confirmed matches of one kind as spans in code points.
+
+    One pass over the matches and the ``pieces`` of text between them, with the
+    end of the last match and the characters before it as its state.
+    """
+    near = lambda p: F.struct(
+        F.length(p["piece"]).alias("skipped"), F.right(p["piece"], F.lit(CONTEXT_CHARS)).alias("before"),
+        p["match"].alias("match"), F.length(p["match"]).alias("size"), F.left(p["after"], F.lit(CONTEXT_CHARS)).alias("after"),
+    )
+    rest = F.slice(pieces, 2, F.size(matches))
+    found = F.transform(F.arrays_zip(F.slice(pieces, 1, F.size(matches)).alias("piece"), matches.alias("match"), rest.alias("after")), near)
 
-    spans = F.filter(F.transform(matches, span), lambda s: s.isNotNull() & (s["score"] >= LEAST_SCORE))
-    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
+    def step(state: Column, m: Column) -> tuple[dict[str, Column], Column, Column]:
+        start = state["at"] + m["skipped"]
+        behind = F.concat(state["behind"], m["before"])
+        context = F.lower(F.concat(F.right(behind, F.lit(CONTEXT_CHARS)), F.lit(" "), m["after"]))
+        score = F.lit(kind.score) + F.when(context.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + m["size"]).alias("end"), score.alias("score"))
+        after = {"at": start + m["size"], "behind": F.right(F.concat(behind, m["match"]), F.lit(CONTEXT_CHARS))}
+        return after, kind.confirm(m["match"]) & (score >= LEAST_SCORE), span
+
+    spans = gathered(found, {"at": F.lit(0), "behind": F.lit("")}, step, SPAN)["out"]
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
@@ -125,28 +156,39 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
 
     Spans (``kind``, ``start``, ``end`` in code points, end exclusive, and
     ``score``) are ordered by kind as listed in ``KINDS``, then by start.  Spans
-    of different kinds may overlap.  A null or empty text has none.  A column
-    already named ``into`` is replaced; all other columns and rows stay.
+    of different kinds may overlap.  Context words count up to 40 characters
+    before a match, and after it up to the next match of its kind.  A null or
+    empty text has no spans.  A column already named ``into`` is replaced; all
+    other columns and rows stay.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({f"_{k.name}_matches": F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0)) for k in KINDS})
-    spans = F.concat(*(_located(whole, F.col(f"_{k.name}_matches"), k) for k in KINDS))
-    return found.withColumn(into, spans).drop(*(f"_{k.name}_matches" for k in KINDS))
+    names = {k.name: unused_name(docs, f"{k.name}_matches") for k in KINDS}
+    found = docs.withColumns({names[k.name]: F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0)) for k in KINDS})
+    spans = F.concat(*(_located(F.split(whole, k.pattern, -1), F.col(names[k.name]), k) for k in KINDS))
+    return found.withColumn(into, spans).drop(*names.values())
+
+
+#: Characters per block of a text that is being redacted, so that no lookup walks the whole text.
+BLOCK_CHARS = 1000
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans are replaced once."""
     in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, s: Column) -> Column:
-        piece = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], piece).otherwise(done["out"]).alias("out")
-        )
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(in_order, start, step, rest)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        last = F.floor(end / BLOCK_CHARS).cast("int")
+        around = F.when(first == last, F.get(blocks, first)).otherwise(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""))
+        return F.coalesce(F.substring(around, start % BLOCK_CHARS + 1, end - start), F.lit(""))
+
+    def step(done: Column, s: Column) -> tuple[dict[str, Column], Column, Column]:
+        piece = F.concat(between(done["blocks"], done["at"], s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        return {"at": F.greatest(done["at"], s["end"]), "blocks": done["blocks"]}, s["start"] >= done["at"], piece
+
+    done = gathered(in_order, {"at": F.lit(0), "blocks": blocks}, step, "string")
+    whole = F.transform(F.array(done), lambda d: F.concat(F.array_join(d["out"], ""), between(d["blocks"], d["at"], F.size(d["blocks"]) * BLOCK_CHARS)))[0]
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

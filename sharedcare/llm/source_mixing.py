@@ -79,10 +79,16 @@ def mix_sources(
     Each source fills its weight's part of ``budget`` tokens (by default as many
     as there are), exceeded by less than one document.  A null source is a
     source like any other.  Documents without a word are left out.  Repeated rows count each.
-    Columns already named like the four are replaced.
+    Columns already named like the four are replaced; all others stay, whatever their names.
+    An empty table gives an empty mixture.
     """
     named = ["n_tokens", "epoch", "block", "place"]
-    rows = docs.drop(*named).withColumn("n_tokens", token_count(F.col(text))).where("n_tokens > 0")
+    docs = docs.drop(*named)
+    # Working names, so that no column of the input can meet one of this function's.
+    given = {f"given_{i}": c for i, c in enumerate(docs.columns)}
+    docs = docs.toDF(*given)
+    source, text, key = (next(g for g, c in given.items() if c == name) for name in (source, text, key))
+    rows = docs.withColumn("n_tokens", token_count(F.col(text))).where("n_tokens > 0")
     sizes = rows.groupBy(F.col(source).alias("_source")).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs"))
     sizes = stored_table(sizes, "source-sizes")
     total = sizes.agg(F.sum("tokens")).first()[0] or 0
@@ -110,7 +116,7 @@ def mix_sources(
     start = F.col("epoch") * F.col("_tokens") + F.col("_before") + F.col("_ahead")
     placed = uses.join(slices, "_in").withColumn("_start", start).where(F.col("_start") < F.col("_budget"))
     return placed.select(
-        *(F.col(c) for c in docs.columns if c not in named), "n_tokens", "epoch",
+        *(F.col(g).alias(c) for g, c in given.items()), "n_tokens", "epoch",
         F.floor(F.col("_start") / F.col("_per_block")).alias("block"), "place",
     )
 

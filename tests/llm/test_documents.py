@@ -188,6 +188,42 @@ def test_personal_data_is_found_and_masked(spark):
     assert got[2]["clean"] is None and all(not got[i]["spans"] for i in (2, 3, 4, 5))
 
 
+def test_base_spans_match_python_patterns_on_crowded_texts(spark):
+    # Made-up addresses and numbers, so many that work growing with their square would take hours.
+    text = " ".join(f"é{i}@x{i % 7}.org, 10.0.{i % 300}.1; +49 (30) {i:07}" for i in range(7_000))
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).withColumn("clean", personal_data.redacted(F.col("text"), F.col("spans"))).first()
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    sound = {"ip": lambda m: all(int(x) < 256 for x in m.split(".")), "phone": lambda m: 8 <= len(re.sub(r"\D", "", m)) <= 15}
+    want = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text) if sound.get(k, bool)(m[0])]
+    assert [(s["kind"], s["start"], s["end"]) for s in found["spans"] if s["kind"] in patterns] == want
+    clean, at = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in found["spans"]):
+        if start >= at:
+            clean += [text[at:start], f"<{kind.upper()}>"]
+        at = max(at, end)
+    assert found["clean"] == "".join([*clean, text[at:]])
+
+
+def test_unknown_scripts_and_rare_languages(spark):
+    rows = [(f"{DICE.choice(VOCABULARY)} {DICE.choice(VOCABULARY)} {i}", "big") for i in range(3000)] + [(f"ŵyr{i} llŷn", "rare") for i in range(60)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=100)
+    assert model.languages == ["big", "rare"]
+    assert model.identify("ŵyr llŷn")[0] == "rare"
+    known = model.identify(VOCABULARY[0])
+    assert known[0] == "big" and model.identify(f"{VOCABULARY[0]} 日本 5²") == known
+    assert model.identify("5² ½") == ("und", 0.0)
+    assert model.identify("日本") == ("big", 0.5)
+
+
+def test_columns_of_any_name_stay(spark, docs):
+    names = ["text_id", "_key", "_source", "_tokens", "_text", "_found", "_spans", "spans", "found", "this_text", "kept_text"]
+    named = docs.withColumns({n: F.lit(n) for n in names})
+    for result in (near_duplicates.without_near_duplicates(named), source_mixing.mix_sources(named), personal_data.find_personal_data(named, into="own")):
+        row = result.first()
+        assert [row[n] for n in names] == names
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     # Two made-up languages, and debris that repeats its words.
     tongue = lambda letters: " ".join("".join(DICE.choices(letters, k=4)) for _ in range(30)).capitalize()

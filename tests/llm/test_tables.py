@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -22,14 +24,29 @@ def test_longest_fitting_rule_decides(spark):
 
 
 def test_snapshots_of_a_conversation_collapse(spark):
-    # Made-up chat turns; conversation 7 continues over several parts.
+    # Made-up chat turns; conversation 7 is long, 8 is its beginning, and 9 has two answers to one question.
     long = [(7, t, "user", f"turn {t}") for t in range(0, 2500, 100)]
     turns = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (4, 0, "user", "a"), (4, 1, "assistant", "c<|im_end|>")]
     odd = [(5, 0, None, None), (5, 0, None, None), (None, 0, "user", "x"), (6, None, "user", "x")]
     snapshot = [(8, *rest) for _, *rest in long[:15]]
-    got = chat_format.format_conversations(spark.createDataFrame(turns + odd + long + snapshot, "conv_id long, turn long, role string, text string")).collect()
-    assert sorted((r["conv_id"], r["part"], r["n_turns"]) for r in got) == [(2, 0, 2), (4, 0, 2), (5, 0, 1), (7, 0, 10), (7, 1, 10), (7, 2, 5)]
-    assert next(r["text"] for r in got if r["conv_id"] == 4) == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nc<| im_end|><|im_end|>\n"
+    branches = [(9, 0, "user", "q"), (9, 1, "assistant", "yes"), (9, 1, "assistant", "no"), (9, 2, "user", "thanks"), (10, 0, "user", "q")]
+    rows = spark.createDataFrame(turns + odd + long + snapshot + branches, "conv_id long, turn long, role string, text string")
+    got = chat_format.format_conversations(rows).collect()
+    assert sorted((r["conv_id"], r["part"], r["n_turns"]) for r in got) == [(2, 0, 2), (4, 0, 2), (5, 0, 1), (7, 0, 25), (9, 0, 4)]
+    text = {r["conv_id"]: r["text"] for r in got}
+    assert text[4] == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nc<| im_end|><|im_end|>\n"
+    assert "\nyes<" in text[9] and "\nno<" in text[9] and text[9].endswith("thanks<|im_end|>\n")
+    parts = chat_format.format_conversations(rows, turns_per_part=1000).where("conv_id = 7").collect()
+    assert sorted((r["part"], r["n_turns"]) for r in parts) == [(0, 10), (1, 10), (2, 5)]
+
+
+def test_maximal_conversations_match_a_prefix_check(spark):
+    dice = random.Random(4)
+    logs = {c: [(t, dice.choice("ab"), dice.choice(["x", "y"])) for t in range(dice.randrange(1, 5))] for c in range(80)}
+    rows = spark.createDataFrame([(c, *turn) for c, turns in logs.items() for turn in turns], "conv_id long, turn long, role string, text string")
+    begins = lambda c, d: logs[d][: len(logs[c])] == logs[c] and (len(logs[d]) > len(logs[c]) or d < c)
+    got = chat_format.format_conversations(rows)
+    assert {r["conv_id"] for r in got.collect()} == {c for c in logs if not any(begins(c, d) for d in logs if d != c)}
 
 
 def test_nearest_vectors_match_brute_force(spark):
