@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharedcare.llm.decontamination import contamination
-from sharedcare.llm.inputs import corpus_table
+from sharedcare.llm.inputs import corpus_table, unused_name
 from sharedcare.llm.language_id import UNDETERMINED, identified, learn_languages
 from sharedcare.llm.near_duplicates import without_near_duplicates
 from sharedcare.llm.personal_data import find_personal_data, redacted
@@ -20,33 +20,41 @@ LEAST_CERTAINTY = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; a missing ``lang`` is filled in.
 
-    Null texts, texts without a letter and those of uncertain language go.
+    Null texts, texts without a letter and those of uncertain language go, of
+    any length.  Repeated rows all stay or all go.
     """
-    found = docs.withColumn("_found", identified(spark, learn_languages(docs), F.col("text")))
-    kept = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, identified(spark, learn_languages(docs), F.col("text")))
+    kept = found.where((F.col(name)["lang"] != UNDETERMINED) & (F.col(name)["score"] >= LEAST_CERTAINTY))
+    return kept.withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).drop(name)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
+    """One document of every group of near-duplicates, that with the smallest ``doc_id``; null texts all stay."""
     return without_near_duplicates(docs)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in benchmark passages."""
-    marked = docs.withColumn("_text", F.xxhash64("text"))
-    found = contamination(marked, corpus_table(spark, data_dir, "benchmark"), key="_text")
-    return marked.join(found.where("contaminated").select("_text").distinct(), "_text", "left_anti").drop("_text")
+    """Documents of which less than a twentieth stands in benchmark passages.
+
+    Null and empty texts stay.  Equal texts all stay or all go.
+    """
+    name, found_name = unused_name(docs, "text_digest"), unused_name(docs, "found_digest")
+    marked = docs.withColumn(name, F.md5(F.coalesce("text", F.lit(""))))
+    found = contamination(marked, corpus_table(spark, data_dir, "benchmark"), key=name).where("contaminated")
+    found = found.select(F.col(name).alias(found_name)).distinct()
+    return marked.join(found, F.col(name) == F.col(found_name), "left_anti").drop(name)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The same documents with personal data replaced by its kind."""
-    found = find_personal_data(docs, into="_spans")
-    return found.withColumn("text", redacted(F.col("text"), F.col("_spans"))).withColumn("n_chars", F.length("text").cast("long")).drop("_spans")
+    """The same documents with personal data replaced by its kind; null and empty texts stay as they are."""
+    name = unused_name(docs, "spans")
+    found = find_personal_data(docs, into=name)
+    return found.withColumn("text", redacted(F.col("text"), F.col(name))).withColumn("n_chars", F.length("text").cast("long")).drop(name)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the order and as often as the training mixture takes them."""
+    """The documents in the order and as often as the training mixture takes them; those without a word go."""
     return mix_sources(docs)
 
 
