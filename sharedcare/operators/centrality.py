@@ -42,14 +42,15 @@ DAMPING = 0.7
 
 
 def link_shares(links: DataFrame, by: tuple[str, ...] = (), weighted: bool = False) -> DataFrame:
-    """``(by, src, dst, share)``: each link's share of its source's outgoing score."""
+    """``(by, src, dst, share, out)``: each link's share of its source's outgoing score, and the source's number of links."""
+    out = F.count(F.lit(1)).alias("out")
     if weighted:
-        total = links.groupBy(*by, "src").agg(F.sum("w").alias("_w_total"))
-        return links.join(total, [*by, "src"]).select(
-            *by, "src", "dst", (F.col("w") / F.col("_w_total")).alias("share")
-        )
-    degree = links.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("_deg"))
-    return links.join(degree, [*by, "src"]).select(*by, "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
+        sources = links.groupBy(*by, "src").agg(out, F.sum("w").alias("_w_total"))
+        share = F.col("w") / F.col("_w_total")
+    else:
+        sources = links.groupBy(*by, "src").agg(out)
+        share = F.lit(1.0) / F.col("out")
+    return links.join(sources, [*by, "src"]).select(*by, "src", "dst", share.alias("share"), "out")
 
 
 def pagerank(
@@ -77,22 +78,14 @@ def pagerank(
     shares = stored_table(link_shares(links, by, weighted), "pagerank-shares")
     # A source with more than 1/n of all links (at least 2) is hot; fewer than
     # n sources can be, so their scores are a table of at most n rows.
-    total = shares.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(total / F.lit(n), F.lit(1.0))
-    hot_sources = stored_table(
-        shares.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("_out")).where(F.col("_out") > threshold).select(*by, "src"),
-        "pagerank-hot-sources",
-    )
-    has_hot = not hot_sources.isEmpty()
+    total, most = shares.agg(F.count(F.lit(1)), F.coalesce(F.max("out"), F.lit(0))).first()
+    threshold = max(total / n, 1.0)
+    has_hot = most > threshold
+    # The links of hot sources stay where they are; only the others are stored once more, by source.
+    hot = shares.where(F.col("out") > threshold).drop("out")
+    cold = stored_table(shares.where(F.col("out") <= threshold).drop("out"), "pagerank-links", [*by, "src"], n)
     if has_hot:
-        tagged = stored_table(
-            shares.join(F.broadcast(hot_sources.withColumn("_hot", F.lit(True))), [*by, "src"], "left"),
-            "pagerank-tagged-links",
-        )
-        cold = stored_table(tagged.where(F.col("_hot").isNull()).drop("_hot"), "pagerank-links", [*by, "src"], n)
-        hot = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    else:
-        cold = stored_table(shares, "pagerank-links", [*by, "src"], n)
+        hot_sources = stored_table(hot.select(*by, "src").distinct(), "pagerank-hot-sources")
 
     scores = keys.withColumn("score", base)
     for i in range(1, iterations + 1):

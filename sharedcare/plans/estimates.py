@@ -12,12 +12,15 @@ from sharedcare.sources.tables import DEFAULT_YEAR
 
 
 def approx_distinct_neighbors(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Estimated number of distinct referral partners of each provider from sketches that start small."""
+    """Estimated number of distinct referral partners of each provider from sketches that start small.
+
+    NPIs are trimmed; rows with a null or blank endpoint name no pair and are left out.
+    """
     p = inputs(spark, data_dir).pairs(year)
     f, t = trim_ws("from_npi"), trim_ws("to_npi")
     sides = F.array(F.struct(f.alias("npi"), t.alias("partner")), F.struct(t.alias("npi"), f.alias("partner")))
     links = (
-        p.where(F.col("from_npi").isNotNull() & F.col("to_npi").isNotNull())
+        p.where((f != "") & (t != ""))
         .select(F.inline(sides))
         .where(F.col("npi") != F.col("partner"))
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharedcare.functions import trim_ws
-from sharedcare.operators.pairs import current_pairs, merge_into_pair_table, read_pair_table
+from sharedcare.operators.pairs import KEY, current_pairs, merge_into_pair_table, pair_versions, read_pair_table
 from sharedcare.plans.common import graph_of_year, inputs
 from sharedcare.plans.sqltext import graph_ctes, sql_int, sql_trim
-from sharedcare.session import join_group_values, scratch_folder
+from sharedcare.session import join_group_values, scratch_folder, stored_table
+from sharedcare.streaming.common import unix_day
 
 LAG_DAYS = 90
 
@@ -40,6 +41,44 @@ def pair_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_UPSERT_LATEST_SQL = f"WITH {CURRENT_PAIRS_CTE}\nSELECT * FROM cur"
 
 
+def write_pair_versions(pairs: DataFrame) -> DataFrame:
+    """Store the history of every pair and return it: each value with the time from and until which it held.
+
+    Of records loaded at the same instant one counts, as in the current pair
+    table.  ``until`` is null for the value that still holds.
+    """
+    versions = pair_versions(pairs).groupBy(*KEY, "loaded_at").agg(F.max(F.struct("patient_count", "average_day_wait")).alias("read"))
+    following = F.lead("loaded_at").over(Window.partitionBy(*KEY).orderBy("loaded_at"))
+    history = versions.select(*KEY, "read.*", F.col("loaded_at").alias("since"), following.alias("until"))
+    return stored_table(history, "pair-versions")
+
+
+def pair_values_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pair data of every data year said at the end of each month, and how many pairs the month restated.
+
+    Only a pair's last value of a month can be seen at its end, and only months
+    in which it changes are looked at: their changes are added up over the calendar.
+    """
+    history = write_pair_versions(inputs(spark, data_dir).pairs())
+    month = lambda c: F.trunc(unix_day(c), "month")
+    seen = history.withColumn("month", month("since")).where(F.col("until").isNull() | (month("until") > F.col("month")))
+    before = F.lag(F.struct("patient_count", "average_day_wait")).over(Window.partitionBy(*KEY).orderBy("since"))
+    seen = seen.withColumn("before", before)
+    differs = ~F.col("patient_count").eqNullSafe(F.col("before.patient_count")) | ~F.col("average_day_wait").eqNullSafe(F.col("before.average_day_wait"))
+    patients = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    changes = stored_table(seen.groupBy("pair_year", "month").agg(
+        F.count_if(F.col("before").isNull()).alias("pairs"), F.sum(patients("patient_count") - patients("before.patient_count")).alias("patients"),
+        F.count_if(F.col("before").isNotNull() & differs).alias("restated"),
+    ), "pair-changes")
+    loads = history.groupBy("pair_year").agg(F.min(month("since")).alias("first"), F.max(month("since")).alias("last"))
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))  # one row per data year
+    calendar = loads.withColumn("last", last).select("pair_year", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.partitionBy("pair_year").orderBy("month")
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c)
+    months = calendar.join(changes, ["pair_year", "month"], "left")
+    return months.select("pair_year", "month", total("pairs"), total("patients"), F.coalesce("restated", F.lit(0)).alias("restated"))
+
+
 def referral_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's shared patients against the same pair's count in the year before."""
     cur = current_pairs(inputs(spark, data_dir).pairs())

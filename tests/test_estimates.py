@@ -28,7 +28,7 @@ def test_distinct_neighbors_within_bounds(spark, folder):
                   WHERE pair_year = 2017 AND from_npi IS NOT NULL AND to_npi IS NOT NULL
                   UNION ALL SELECT {sql_trim('to_npi')}, {sql_trim('from_npi')} FROM provider_pairs
                   WHERE pair_year = 2017 AND from_npi IS NOT NULL AND to_npi IS NOT NULL) t
-                WHERE npi <> partner GROUP BY npi"""
+                WHERE npi <> partner AND npi <> '' AND partner <> '' GROUP BY npi"""
         ).fetchall()
     )
     got = {r["npi"]: r["est_partners"] for r in estimates.approx_distinct_neighbors(spark, folder).collect()}
@@ -38,6 +38,13 @@ def test_distinct_neighbors_within_bounds(spark, folder):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_blank_endpoints_name_no_provider(spark, tmp_path):
+    rows = [("a", "b", 2017), (" ", "b", 2017), ("a", "\t", 2017), (None, "b", 2017), ("c ", " a", 2017), ("d", "d", 2017)]
+    spark.createDataFrame(rows, "from_npi string, to_npi string, pair_year int").write.parquet(f"{tmp_path}/provider_pairs.parquet")
+    got = estimates.approx_distinct_neighbors(spark, str(tmp_path)).collect()
+    assert {r["npi"]: r["est_partners"] for r in got} == {"a": 2, "b": 1, "c": 1}
+
+
 def test_cost_percentiles_within_rank_bound(spark, folder):
     con = duck_connection(folder)
     values = {}
