@@ -73,7 +73,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", key: str =
         F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")) - 1)
     ).first()
     digest = F.sha2(F.concat("rule_host", F.lit("\n"), _folder(F.col("rule_path"))), 256)
-    known = known.withColumn("rule_digest", digest).withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
+    rule = F.struct(digest.alias("digest"), "rule_host", "rule_path", "action")
+    # One row per digest prefix, so that only the prefix can be joined on.
+    known = known.groupBy(F.substring(digest, 1, PREFIX_DIGITS).alias("short")).agg(F.collect_list(rule).alias("rules"))
 
     asked = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"))
     urls = asked.select("_url").where(F.col("_url").contains("://")).distinct()
@@ -82,12 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", key: str =
         url_path(F.col("_url")).alias("_path"),
         F.explode(_expressions(url_host(F.col("_url")), url_path(F.col("_url")), deepest[0] or 0, deepest[1] or 0)).alias("_expression"),
     ).select("_url", "_path", F.sha2("_expression", 256).alias("_digest"))
-    fitting = expressions.join(
-        known,
-        (F.substring("_digest", 1, PREFIX_DIGITS) == F.col("short"))
-        & (F.col("_digest") == F.col("rule_digest"))
-        & F.col("_path").startswith(F.col("rule_path")),
-    )
+    fits = lambda r: (r["digest"] == F.col("_digest")) & F.col("_path").startswith(r["rule_path"])
+    fitting = expressions.join(known, F.substring("_digest", 1, PREFIX_DIGITS) == F.col("short")).select("_url", F.inline(F.filter("rules", fits)))
     precedence = F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
         (F.col("action") == "block").alias("blocks"), F.concat("rule_host", "rule_path").alias("rule"), F.col("action"),
