@@ -8,7 +8,9 @@ if it has none of one length, the next shorter length is tried.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -38,29 +40,32 @@ def _words(text: str) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and n-grams per language, learned from counts of (lang, word)."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]) -> None:
-        self.languages = sorted({lang for lang, _, _ in counts})
+    def __init__(self, languages: list[str], counts: Iterable[tuple[str, str, int]]) -> None:
+        self.languages = sorted(languages)
         self.unseen: dict[str, list[int]] = {}
         # Every word and n-gram has a row in one table; n-grams are told apart by their length.
         self.words: dict[str, int] = {}
         self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
         kinds = [self.words, *self.grams[SHORTEST:]]
-        tables: list[list[list[float]]] = [[] for _ in kinds]
+        # Flat arrays of numbers, a row of one per language for each unit: lists of them take several times the memory.
+        tables = [array("d") for _ in kinds]
+        width = len(self.languages)
+        nothing = array("d", [0.5] * width)
         for lang, word, n in counts:
             column = self.languages.index(lang)
             units = [[word], *(_grams(word, size) for size in range(SHORTEST, LONGEST + 1))]
             for rows, table, found in zip(kinds, tables, units, strict=True):
                 for unit in found:
-                    row = rows.setdefault(unit, len(table))
-                    if row == len(table):
-                        table.append([0.5] * len(self.languages))
-                    table[row][column] += n
+                    row = rows.setdefault(unit, len(rows))
+                    if row * width == len(table):
+                        table.extend(nothing)
+                    table[row * width + column] += n
         start = 0
         for rows, table in zip(kinds, tables, strict=True):
             for unit in rows:
                 rows[unit] += start
-            start += len(table)
-        counted = [np.array(t) for t in tables if t]
+            start += len(rows)
+        counted = [np.frombuffer(t).reshape(-1, width) for t in tables if t]
         self.table = np.concatenate([np.log(t / t.sum(axis=0)) for t in counted]).astype(np.float32) if counted else np.zeros((0, 0))
 
     def _back_off(self, word: str) -> list[int]:
@@ -121,7 +126,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     share = (F.lit(1_000_000.0) * docs_per_language / F.count("*")).alias("share")
     chosen = join_group_values(known, known.groupBy("lang").agg(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    return LanguageModel([tuple(r) for r in words.groupBy("lang", "word").count().orderBy("lang", "word").collect()])
+    counts = words.groupBy("lang", "word").count().orderBy("lang", "word").toArrow()
+    rows = (tuple(r.values()) for batch in counts.to_batches(max_chunksize=10_000) for r in batch.to_pylist())
+    return LanguageModel(counts["lang"].unique().to_pylist(), rows)
 
 
 def identified(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
