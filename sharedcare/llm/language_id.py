@@ -38,28 +38,29 @@ def _words(text: str) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams per language, learned from counts of (lang, word)."""
+    """Log frequencies of words and n-grams per language, learned from counts of (lang, size, unit).
 
-    def __init__(self, languages: list[str], counts: Iterable[tuple[str, str, int]]) -> None:
+    The size of an n-gram is its length, that of a whole word is 0.
+    """
+
+    def __init__(self, languages: list[str], counts: Iterable[tuple[str, int, str, int]]) -> None:
         self.languages = sorted(languages)
         self.unseen: dict[str, list[int]] = {}
-        # Every word and n-gram has a row in one table; n-grams are told apart by their length.
+        # Every word and n-gram has a row in one table.
         self.words: dict[str, int] = {}
         self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
-        kinds = [self.words, *self.grams[SHORTEST:]]
+        kinds = [self.words, *self.grams[1:]]
         # Flat arrays of numbers, a row of one per language for each unit: lists of them take several times the memory.
         tables = [array("d") for _ in kinds]
         width = len(self.languages)
         nothing = array("d", [0.5] * width)
-        for lang, word, n in counts:
-            column = self.languages.index(lang)
-            units = [[word], *(_grams(word, size) for size in range(SHORTEST, LONGEST + 1))]
-            for rows, table, found in zip(kinds, tables, units, strict=True):
-                for unit in found:
-                    row = rows.setdefault(unit, len(rows))
-                    if row * width == len(table):
-                        table.extend(nothing)
-                    table[row * width + column] += n
+        columns = {lang: i for i, lang in enumerate(self.languages)}
+        for lang, size, unit, n in counts:
+            rows, table = kinds[size], tables[size]
+            row = rows.setdefault(unit, len(rows))
+            if row * width == len(table):
+                table.extend(nothing)
+            table[row * width + columns[lang]] += n
         start = 0
         for rows, table in zip(kinds, tables, strict=True):
             for unit in rows:
@@ -114,6 +115,19 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
+def _units(word: Column) -> Column:
+    """Array of (size, unit): a word with size 0, and its n-grams as ``_grams`` cuts them."""
+    whole = F.array(F.struct(F.lit(0).alias("size"), word.alias("unit")))
+    return F.concat(whole, *(_units_of_size(word, size) for size in range(SHORTEST, LONGEST + 1)))
+
+
+def _units_of_size(word: Column, size: int) -> Column:
+    marked = F.concat(F.lit("<"), word, F.lit(">")) if size > 1 else word
+    last = F.length(marked) - size + 1
+    cut = lambda start: F.struct(F.lit(size).alias("size"), F.substring(marked, start, F.lit(size)).alias("unit"))
+    return F.transform(F.filter(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda start: start <= last), cut)
+
+
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2_000) -> LanguageModel:
     """Fit on every word of about ``docs_per_language`` documents of each language, or all if there are fewer.
 
@@ -126,8 +140,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     share = (F.lit(1_000_000.0) * docs_per_language / F.count("*")).alias("share")
     chosen = join_group_values(known, known.groupBy("lang").agg(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", "word").count().orderBy("lang", "word").toArrow()
-    rows = (tuple(r.values()) for batch in counts.to_batches(max_chunksize=10_000) for r in batch.to_pylist())
+    units = words.groupBy("lang", "word").count().select("lang", "count", F.inline(_units(F.col("word"))))
+    counts = units.groupBy("lang", "size", "unit").agg(F.sum("count").alias("n")).orderBy("lang", "size", "unit").toArrow()
+    rows = (row for batch in counts.to_batches(max_chunksize=10_000) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
     return LanguageModel(counts["lang"].unique().to_pylist(), rows)
 
 
