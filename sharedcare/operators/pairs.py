@@ -11,12 +11,16 @@ aggregation with map-side partial results and no window sort.
 Because the reduction is associative, the same function merges a new load
 into an existing table: union the stored rows with the new versions and
 reduce again.  ``merge_into_pair_table`` does that for the data years a load
-touches and rewrites only those year partitions of the stored table.
+touches and rewrites only those year partitions of the stored table.  Every
+stored year names the loads it contains, so a load that is merged again, for
+example after a failed run, changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,6 +33,7 @@ CURRENT_SCHEMA = (
     "from_npi string, to_npi string, patient_count int, average_day_wait int, loaded_at timestamp, versions bigint, "
     "pair_year int"
 )
+STORED_SCHEMA = f"loads array<string>, {CURRENT_SCHEMA}"
 
 
 def pair_versions(pairs: DataFrame) -> DataFrame:
@@ -67,28 +72,51 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
 
+def _of_years(years: Iterable[int | None]) -> Column:
+    of_year = F.col("pair_year").isin([y for y in years if y is not None])
+    return of_year | F.col("pair_year").isNull() if None in years else of_year
+
+
+def _load_names(versions: DataFrame) -> dict[int | None, str]:
+    """A name for each data year's part of a load, made from its number of rows and 128 bits of their contents."""
+    values = ("from_npi", "to_npi", "patient_count", "average_day_wait", "loaded_at")
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+    named = versions.groupBy("pair_year").agg(F.concat_ws("/", F.count(F.lit(1)), *sums).alias("load"))
+    return {r["pair_year"]: r["load"] for r in named.collect()}
+
+
 def merge_into_pair_table(spark: SparkSession, target: str, incoming: DataFrame) -> None:
     """Upsert raw pair records into the keyed table stored at ``target`` (parquet, partitioned by year).
 
     Only the data years present in ``incoming`` are read, merged and
-    rewritten (dynamic partition overwrite); other years stay untouched.
-    When the table already exists the merged rows are staged in a fresh
-    folder first, because Spark cannot overwrite a partition it is reading from.
+    rewritten (dynamic partition overwrite); other years stay untouched, and
+    so do years that already contain the same load.  When the table already
+    exists the merged rows are staged in a fresh folder first, because Spark
+    cannot overwrite a partition it is reading from.
     """
-    new = reduce_versions(pair_versions(incoming))
+    versions = pair_versions(incoming)
+    loads = _load_names(versions)
+    applied: dict[int | None, list[str]] = {}
     stored = _read_or_none(spark, target)
     if stored is not None:
-        # A few values, so that only the folders of these years are read.
-        years = [r["pair_year"] for r in incoming.select("pair_year").distinct().collect()]
-        of_load = F.col("pair_year").isin([y for y in years if y is not None])
-        touched = stored.where(of_load | F.col("pair_year").isNull() if None in years else of_load).select(*CURRENT_COLUMNS)
-        new = reduce_versions(touched.unionByName(new.select(*CURRENT_COLUMNS)))
-    source = new.select(*CURRENT_COLUMNS)
+        of_years = stored.where(_of_years(loads)).groupBy("pair_year").agg(F.max("loads").alias("loads"))
+        applied = {r["pair_year"]: r["loads"] or [] for r in of_years.collect()}
+        loads = {year: load for year, load in loads.items() if load not in applied.get(year, [])}
+        if not loads:
+            return
+    new = reduce_versions(versions.where(_of_years(loads)))
+    if stored is not None:
+        new = reduce_versions(stored.where(_of_years(loads)).select(*CURRENT_COLUMNS).unionByName(new))
+    contained = [
+        F.when(F.col("pair_year").eqNullSafe(F.lit(year)), F.array(*map(F.lit, [*applied.get(year, []), load])))
+        for year, load in loads.items()
+    ]
+    source = new.select(F.coalesce(F.lit(None).cast("array<string>"), *contained).alias("loads"), *CURRENT_COLUMNS)
     if stored is not None:
         staging = scratch_folder(spark, "pair-merge")
         source.write.mode("error").parquet(staging)

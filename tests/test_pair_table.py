@@ -51,6 +51,28 @@ def test_merge_in_two_loads_equals_one(spark, tmp_path):
     assert _rows(read_pair_table(spark, one)) == _rows(read_pair_table(spark, two)) == _rows(current_pairs(df))
 
 
+def test_load_merged_again_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    # Made-up loads: the second one also holds rows of a year that the first one lacks.
+    loads = [spark.createDataFrame(rows, PAIR_SCHEMA) for rows in (RECORDS[:4], RECORDS[3:], [(*RECORDS[0][:4], None, T1)])]
+    for load in (loads[0], loads[0], *loads, loads[1], loads[0].repartition(3)):
+        merge_into_pair_table(spark, table, load)
+    assert _rows(read_pair_table(spark, table)) == _rows(current_pairs(loads[0].unionByName(loads[1]).unionByName(loads[2])))
+
+
+def test_streamed_table_is_read_from_its_latest_copy(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    assert pair_streams.read_current_pairs(spark, target).count() == 0
+    for i in range(0, len(RECORDS), 2):
+        spark.createDataFrame(RECORDS[i : i + 2], PAIR_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        pair_streams.start_pair_ingest(spark, landing, target, ckpt, full_copy_every=2).awaitTermination()
+        seen = spark.createDataFrame(RECORDS[: i + 2], PAIR_SCHEMA)
+        assert _rows(pair_streams.read_current_pairs(spark, target)) == _rows(current_pairs(seen))
+    current = pair_streams.read_current_pairs(spark, target)
+    assert len({file.split("/batch_id=")[1].split("/")[0] for file in current.inputFiles()}) <= 2
+    assert sorted(p.name for p in (tmp_path / "target").glob("copy=*")) == ["copy=0", "copy=2", "copy=4"]
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
     first = spark.createDataFrame(RECORDS[:5], PAIR_SCHEMA)
