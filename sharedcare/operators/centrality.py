@@ -22,11 +22,11 @@ aggregate comes out hash-partitioned by destination, which is how the next
 round's join expects it.  Every few rounds the scores are written as a
 bucketed table too, which cuts lineage with a durable copy.
 
-Sources that send a large share of all links would make one bucket -- and
-one task -- hold that share, so they are split off: a source with more than
-1/n of the links is *hot* (there are fewer than n such sources), its links
-are stored unbucketed and evenly spread, and each round broadcasts the at
-most n hot scores to them.
+The links of a source that has very many would all lie in one bucket and
+fall to one task.  A source with more than ``HOT_LINKS`` links is therefore
+*hot*: the same table spreads its links over the buckets by destination, and
+each round broadcasts the hot sources' scores to them.  Of m links at most
+m / ``HOT_LINKS`` sources can be hot, 50,000 of ten billion.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ from sharedcare.session import stored_table
 
 ITERATIONS = 10
 DAMPING = 0.7
+#: Links from which on a source is too much for one task.
+HOT_LINKS = 200_000
 
 
 def link_shares(links: DataFrame, by: tuple[str, ...] = (), weighted: bool = False) -> DataFrame:
@@ -62,6 +64,7 @@ def pagerank(
     weighted: bool = False,
     checkpoint_every: int = 5,
     partitions: int | None = None,
+    hot_links: int = HOT_LINKS,
 ) -> DataFrame:
     """Scores ``(by, npi, score)`` after ``iterations`` rounds, unrounded.
 
@@ -75,21 +78,20 @@ def pagerank(
     key = [*by, "npi"]
 
     keys = stored_table(vertices.select(*key), "pagerank-vertices", key, n)
-    shares = stored_table(link_shares(links, by, weighted), "pagerank-shares")
-    # A source with more than 1/n of all links (at least 2) is hot; fewer than
-    # n sources can be, so their scores are a table of at most n rows.
-    total, most = shares.agg(F.count(F.lit(1)), F.coalesce(F.max("out"), F.lit(0))).first()
-    threshold = max(total / n, 1.0)
-    has_hot = most > threshold
-    # The links of hot sources stay where they are; only the others are stored once more, by source.
-    hot = shares.where(F.col("out") > threshold).drop("out")
-    cold = stored_table(shares.where(F.col("out") <= threshold).drop("out"), "pagerank-links", [*by, "src"], n)
+    is_hot = F.col("out") > hot_links
+    slot = F.when(is_hot, F.col("dst")).otherwise(F.col("src")).alias("slot")
+    hot_source = F.when(is_hot, F.col("src")).alias("src")
+    shares = link_shares(links, by, weighted).select(*by, slot, hot_source, "dst", "share", "out")
+    shares = stored_table(shares, "pagerank-links", [*by, "slot"], n)
+    cold = shares.where(~is_hot).select(*by, F.col("slot").alias("npi"), "dst", "share")
+    hot = shares.where(is_hot).select(*by, "src", "dst", "share")
+    has_hot = not hot.isEmpty()
     if has_hot:
         hot_sources = stored_table(hot.select(*by, "src").distinct(), "pagerank-hot-sources")
 
     scores = keys.withColumn("score", base)
     for i in range(1, iterations + 1):
-        contributions = scores.join(cold.withColumnRenamed("src", "npi"), key).select(
+        contributions = scores.join(cold, key).select(
             *by, "dst", (F.col("score") * F.col("share")).alias("_c")
         )
         if has_hot:

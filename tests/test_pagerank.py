@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sharedcare.operators.centrality import pagerank
+from sharedcare.operators.centrality import HOT_LINKS, pagerank
 
 
 def _python_pagerank(vertices, links, rounds=10, d=0.7, weights=None):
@@ -40,8 +40,8 @@ def _graph(seed):
     return vertices, sorted(links)
 
 
-@pytest.mark.parametrize("weighted", [False, True])
-def test_dominant_source(spark, weighted):
+@pytest.mark.parametrize(("weighted", "hot_links"), [(False, 20), (True, 20), (False, HOT_LINKS)])
+def test_dominant_source(spark, weighted, hot_links):
     vertices, links = _graph(3)
     weights = {l: (i % 7) + 1 for i, l in enumerate(links)} if weighted else None
     vdf = spark.createDataFrame([(v,) for v in vertices], "npi string")
@@ -49,7 +49,7 @@ def test_dominant_source(spark, weighted):
         ldf = spark.createDataFrame([(u, v, weights[(u, v)]) for u, v in links], "src string, dst string, w long")
     else:
         ldf = spark.createDataFrame(links, "src string, dst string")
-    got = {r["npi"]: r["score"] for r in pagerank(vdf, ldf, weighted=weighted).collect()}
+    got = {r["npi"]: r["score"] for r in pagerank(vdf, ldf, weighted=weighted, hot_links=hot_links).collect()}
     want = _python_pagerank(vertices, links, weights=weights)
     assert got.keys() == want.keys()
     for v in vertices:
@@ -65,5 +65,5 @@ def test_grouped_graphs_iterate_independently(spark):
         wants[g] = _python_pagerank(vertices, links)
     vdf = spark.createDataFrame(rows_v, "grp int, npi string")
     ldf = spark.createDataFrame(rows_l, "grp int, src string, dst string")
-    for r in pagerank(vdf, ldf, by=("grp",)).collect():
+    for r in pagerank(vdf, ldf, by=("grp",), hot_links=20).collect():
         assert r["score"] == pytest.approx(wants[r["grp"]][r["npi"]], rel=1e-9)
