@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharedcare.operators.build import restrict_edges
 from sharedcare.operators.components import connected_components, neighbour_values, reachable_from, symmetric_links
 from sharedcare.operators.graph import both_directions
 from sharedcare.session import split_hot_keys, stored_table
@@ -42,7 +41,9 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _without(vertices: DataFrame, links: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = stored_table(vertices.join(gone.select("npi"), "npi", "left_anti"), "circular-vertices")
-    return left, stored_table(restrict_edges(links, left), "circular-links")
+    for end in ("src", "dst"):
+        links = links.join(left.withColumnRenamed("npi", end), end, "left_semi")
+    return left, stored_table(links, "circular-links")
 
 
 def circular_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:

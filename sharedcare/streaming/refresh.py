@@ -42,7 +42,7 @@ def refresh_run(
         new = new.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
     of_year = new.where(F.col("pair_year") == F.lit(year))
     build.edge_rows(of_year).distinct().write.mode("append").parquet(f"{state}/edge_rows")
-    build.pair_roles(of_year).write.mode("append").parquet(f"{state}/roles")
+    build.pair_roles(of_year).select("npi", "sends", "receives").write.mode("append").parquet(f"{state}/roles")
     (
         new.agg(F.max("loaded_at").alias("loaded_at"))
         .where(F.col("loaded_at").isNotNull())
@@ -65,5 +65,4 @@ def refreshed_closed_edges(spark: SparkSession, utilization: DataFrame, state: s
         .select("npi")
         .distinct()
     )
-    rows = spark.read.parquet(f"{state}/edge_rows").distinct()
-    return build.restrict_edges(rows, npis).select(*build.EDGE_COLUMNS).distinct()
+    return build.restrict_edges(spark.read.parquet(f"{state}/edge_rows"), npis).select(*build.EDGE_COLUMNS)
