@@ -120,6 +120,16 @@ def test_broker_shares(graph):
     assert all(0 <= found[v] and abs(found[v] - exact[v]) <= 0.05 for v in vertices)
 
 
+def test_broker_shares_over_many_blocks_and_groups_of_pivots(spark):
+    """A made-up ring of 70 providers with a hub joined to every fifth one: more pivots than travel together, in blocks of about 20."""
+    vertices = [f"v{i:02d}" for i in range(70)] + ["hub", "alone"]
+    edges = [(f"v{i:02d}", f"v{(i + 1) % 70:02d}", 1, 1) for i in range(70)] + [("hub", f"v{i:02d}", 1, 1) for i in range(0, 70, 5)]
+    npis = spark.createDataFrame([(v,) for v in vertices], "npi string")
+    table = spark.createDataFrame(edges, "src string, dst string, patient_count int, average_day_wait int")
+    found = {r["npi"]: r["est_share"] for r in reach.broker_shares(npis, table, pivots=len(vertices), block=20).collect()}
+    assert found == pytest.approx(betweenness(vertices, edges), abs=1e-9)
+
+
 @pytest.mark.parametrize("at_once", [500, 2])
 def test_coverage_equals_plain_greedy_choice(graph, at_once):
     vertices, edges, npis, table = graph
