@@ -34,3 +34,11 @@ def test_restricted_edges_are_distinct_within_their_group(spark):
     edges = spark.createDataFrame([(2016, "a", "b"), (2016, "a", "b"), (2017, "a", "b"), (2017, "a", None)], "year int, src string, dst string")
     known = spark.createDataFrame([(2016, "a"), (2016, "b"), (2017, "a")], "year int, npi string")
     assert [tuple(r) for r in restrict_edges(edges, known, ("year",)).collect()] == [(2016, "a", "b")]
+
+
+def test_looked_up_edges_stay_in_all_partitions(spark):
+    """Merged partitions would give each task more edges to hold, the larger the input."""
+    edges = spark.createDataFrame(made_up_edges(), EDGE)
+    found = known_ends(edges, spark.createDataFrame([("hub",), ("s1",)], "npi string")).distinct()
+    used = found.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used > int(spark.conf.get("spark.sql.shuffle.partitions")) // 2
