@@ -84,10 +84,30 @@ UNION ALL SELECT 'provider_utilization', reason, count(*) FROM u WHERE reason IS
 UNION ALL SELECT 'quality_scores', reason, count(*) FROM q WHERE reason IS NOT NULL GROUP BY reason"""
 
 
+def distinct_values(df: DataFrame) -> DataFrame:
+    """``(column_name, distinct_values)`` for every column of ``df`` that holds a value.
+
+    Values are told apart as text next to their column's number.  Counted in one
+    aggregation, each value would carry a copy of the whole row's columns.
+    """
+    texts = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)  # The text of a local time can stand for two instants.
+        elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0).cast(field.dataType)  # -0.0 equals 0.0.
+        texts.append(c.cast("string"))
+    values = df.select(F.posexplode(F.array(*texts)).alias("_column", "_value")).where(F.col("_value").isNotNull())
+    names = F.array(*[F.lit(c) for c in df.columns])
+    counts = values.distinct().groupBy("_column").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return counts.select(names[F.col("_column")].alias("column_name"), "distinct_values")
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column of ``df``: row count, nulls, blanks, distinct values and unreadable numbers.
 
-    All measures of a table come from one aggregation pass.
+    All measures but the distinct values come from one aggregation pass.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for field in df.schema.fields:
@@ -96,7 +116,6 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
         aggs.append(F.count(c).alias(f"{field.name}__nonnull"))
         blank = F.count(F.when(trim_ws(c) == "", 1)) if is_text else F.lit(0).cast("bigint")
         aggs.append(blank.alias(f"{field.name}__blanks"))
-        aggs.append(F.countDistinct(c).alias(f"{field.name}__distinct"))
         if field.name in NUMERIC_TEXT_COLUMNS:
             bad = F.count(F.when(c.isNotNull() & (trim_ws(c) != "") & lenient_double(c).isNull(), 1))
         else:
@@ -111,13 +130,14 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
                 F.col("_rows").alias("row_count"),
                 (F.col("_rows") - F.col(f"{f.name}__nonnull")).alias("nulls"),
                 F.col(f"{f.name}__blanks").cast("bigint").alias("blanks"),
-                F.col(f"{f.name}__distinct").alias("distinct_values"),
                 F.col(f"{f.name}__unreadable").alias("unreadable"),
             )
             for f in df.schema.fields
         ]
     )
-    return wide.select(F.inline(rows))
+    profile = wide.select(F.inline(rows)).join(F.broadcast(distinct_values(df)), "column_name", "left")
+    found = F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")
+    return profile.select("table_name", "column_name", "row_count", "nulls", "blanks", found, "unreadable")
 
 
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
