@@ -75,6 +75,17 @@ def test_quickest_chains_equal_dijkstra(spark, graph):
         assert sum(min(wait for w, wait in ways[a] if w == b) for a, b in steps) == r["total_wait"]
 
 
+def test_links_of_chains_lie_by_the_vertex_they_leave(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    # A hub that sends to many, and a slower way round it.
+    edges = [("hub", f"v{i:02}", 5) for i in range(40)] + [("s", "hub", 1), ("s", "v07", 9), ("v07", "end", 0)]
+    found = reach.quickest_chains(spark.createDataFrame(edges, "src string, dst string, average_day_wait int"), spark.createDataFrame([("s",)], "npi string"))
+    waits = {r["npi"]: (r["total_wait"], r["hops"], r["route"][1:2]) for r in found.collect()}
+    assert waits == {"s": (0, 0, []), "hub": (1, 1, ["hub"]), "end": (6, 3, ["hub"])} | {f"v{i:02}": (6, 2, ["hub"]) for i in range(40)}
+    links = [t.name for t in spark.catalog.listTables() if t.name not in before and "chain_links" in t.name]
+    assert links and all(c.isBucket == (c.name == "src") for t in links for c in spark.catalog.listColumns(t))
+
+
 def test_reach_is_near_the_exact_number(graph):
     vertices, edges, npis, table = graph
     exact = {}
