@@ -57,3 +57,16 @@ def test_a_hub_is_noticed_once_and_at_the_right_time(spark, tmp_path):
     found = alerts.read_notices(spark, target).collect()
     assert len(found) == len(want) and {(r["npi"], r["pair_year"]): r["hub_at"] for r in found} == want
     assert counts == sorted(counts) and 0 < counts[1] < counts[-1]
+
+
+def test_senders_that_wait_are_written_once_and_do_not_hide_new_ones(spark, tmp_path):
+    start = datetime(2016, 1, 1)
+    schema = "from_npi string, to_npi string, patient_count string, average_day_wait string, pair_year int, loaded_at timestamp"
+    landing, target, progress = (str(tmp_path / x) for x in ("landing", "target", "progress"))
+    # The second load begins with the three senders that are known, over and over.
+    for hours, senders in ((0, ["a", "b", "c"]), (10, ["a", "b", "c"] * 3 + ["d", "e"])):
+        rows = [(s, "hub", "11", "1", 2015, start + timedelta(hours=hours + i)) for i, s in enumerate(senders)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        alerts.start_hub_alerts(spark, landing, target, progress, senders=4).awaitTermination()
+    assert [tuple(r) for r in alerts.read_notices(spark, target).collect()] == [("hub", 2015, start + timedelta(hours=19))]
+    assert sorted(os.listdir(f"{target}/senders")) == ["copy=0", "copy=1"]
