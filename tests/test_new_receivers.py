@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from sharedcare import session
+from sharedcare.plans import new_receivers
 from sharedcare.plans.new_receivers import PRIOR_LINKS, new_receiver_prediction, suggest_receivers, yearly_links
 
 
@@ -37,8 +39,9 @@ def _brute_force(links, year, k):
     return sorted(rows, key=lambda r: r[:2])
 
 
-@pytest.mark.parametrize("first_year", [2014, 2016])
-def test_equals_brute_force(spark, first_year):
+@pytest.mark.parametrize("first_year, leading", [(2014, 10_000), (2016, 10_000), (2014, 6)])
+def test_equals_brute_force(spark, monkeypatch, first_year, leading):
+    monkeypatch.setattr(new_receivers, "BROADCAST_PLACES", leading)
     rng = random.Random(5)
     names = [f"p{i:02d}" for i in range(40)]
     links = {(rng.choice(names), names[int(40 * rng.random() ** 3)], rng.randint(first_year, 2017)) for _ in range(500)}
@@ -48,6 +51,24 @@ def test_equals_brute_force(spark, first_year):
     assert sorted(tuple(r) for r in got.collect()) == _brute_force(links, 2016, 4)
 
 
+def test_links_are_stored_few_times(spark, monkeypatch):
+    rng = random.Random(7)
+    names = [f"p{i:03d}" for i in range(300)]
+    links = {(*rng.sample(names, 2), rng.randint(2014, 2016)) for _ in range(6000)}
+    stored = []
+
+    def counted(df, purpose, *args, store=session.stored_table):
+        out = store(df, purpose, *args)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(session, "stored_table", counted)
+    monkeypatch.setattr(new_receivers, "stored_table", counted)
+    monkeypatch.setattr(new_receivers, "BROADCAST_PLACES", 60)
+    suggest_receivers(spark.createDataFrame(sorted(links), "from_npi string, to_npi string, pair_year int"), 2016).count()
+    assert sum(stored) < 4 * len(links)
+
+
 def test_as_good_as_the_most_popular(spark, sf001):
     links = yearly_links(spark.read.parquet(f"{sf001}/provider_pairs.parquet")).toPandas()
     coming = set(links[links.pair_year == 2017][["from_npi", "to_npi"]].itertuples(index=False, name=None))
